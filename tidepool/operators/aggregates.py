@@ -113,8 +113,10 @@ def aggregate_buckets(df: DataFrame, cols: Sequence[str], order: str, bucket: st
             .agg(F.max_by(F.struct(*[F.col(c).cast("string").alias(c) for c in cols]), F.col(order)).alias("_last")))
     merged = last.agg(F.array_sort(F.collect_list(F.struct(F.col(bucket).alias("b"), F.col("_last").alias("r"))))
                       .alias("_rows"), F.count(F.lit(1)).alias("buckets"))
-    return merged.select(*[F.concat_ws(sep, F.transform("_rows", lambda s, c=c: s["r"][c])).alias(c) for c in cols],
-                         "buckets")
+    def field_of(name: str):
+        return lambda s: s["r"][name]
+
+    return merged.select(*[F.concat_ws(sep, F.transform("_rows", field_of(c))).alias(c) for c in cols], "buckets")
 
 
 def parse_day(col: str | Column) -> Column:

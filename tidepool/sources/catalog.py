@@ -15,9 +15,10 @@ DEFAULT_DATABASE = "tidepool"
 
 
 def ensure_database(spark: SparkSession, name: str = DEFAULT_DATABASE) -> str:
-    """Create the database if absent, located under the scratch folder."""
+    """Create the database if absent, located under the scratch folder of this application."""
     if not spark.catalog.databaseExists(name):
-        location = f"{scratch_dir(spark)}/warehouse/{name}.db"
+        app = spark.sparkContext.applicationId
+        location = f"{scratch_dir(spark)}/warehouse/{app}/{name}.db"
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}` LOCATION '{location}'")
     return name
 
@@ -50,7 +51,7 @@ def create_table_if_absent(spark: SparkSession, table: str, schema: StructType |
                            database: str = DEFAULT_DATABASE) -> bool:
     """Create an empty table if it does not exist; True when it was created."""
     name = qualified(spark, table, database)
-    if spark.catalog.tableExists(table, database):
+    if spark.catalog.tableExists(f"{database}.{table}"):
         return False
     ddl = schema if isinstance(schema, str) else ", ".join(
         f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
@@ -59,7 +60,7 @@ def create_table_if_absent(spark: SparkSession, table: str, schema: StructType |
 
 
 def table_exists(spark: SparkSession, table: str, database: str = DEFAULT_DATABASE) -> bool:
-    return spark.catalog.databaseExists(database) and spark.catalog.tableExists(table, database)
+    return spark.catalog.databaseExists(database) and spark.catalog.tableExists(f"{database}.{table}")
 
 
 def list_tables(spark: SparkSession, database: str = DEFAULT_DATABASE) -> list[str]:
@@ -70,7 +71,7 @@ def list_tables(spark: SparkSession, database: str = DEFAULT_DATABASE) -> list[s
 
 def describe_table(spark: SparkSession, table: str, database: str = DEFAULT_DATABASE) -> DataFrame:
     """Columns of a table as rows (column name, type, nullable)."""
-    cols = spark.catalog.listColumns(table, database)
+    cols = spark.catalog.listColumns(f"{database}.{table}")
     return spark.createDataFrame([(c.name, c.dataType, bool(c.nullable)) for c in cols],
                                  "column_name string, data_type string, nullable boolean")
 
