@@ -9,9 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidepool.plans.logs import parse_searches
 from tidepool.session import run_dir
-from tidepool.streaming import windows
-from tidepool.streaming.sources import table_stream
+from tidepool.sources import jdbc
+from tidepool.sources.files import read_table
+from tidepool.streaming import capture, counts, lines, windows
+from tidepool.streaming.sources import landed_topic, table_stream
 
 
 def hot_products_window(spark: SparkSession, folder: str) -> DataFrame:
@@ -38,3 +41,65 @@ def page_view_counts(spark: SparkSession, folder: str) -> DataFrame:
 def word_count_per_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Searched words per 4 s arrival interval."""
     return windows.word_count_per_batch(table_stream(spark, folder, "search_log"), run_dir(spark, "batch_words"))
+
+
+def _capture_topic(spark: SparkSession, folder: str) -> DataFrame:
+    return landed_topic(spark, folder, "capture_messages")
+
+
+def topic_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Each probe topic record once, from the earliest position."""
+    return capture.topic_records(_capture_topic(spark, folder), run_dir(spark, "topic_records"))
+
+
+def capture_decode(spark: SparkSession, folder: str) -> DataFrame:
+    """The probe topic decoded as a stream; non-object messages quarantined."""
+    return capture.decode_stream(_capture_topic(spark, folder), run_dir(spark, "capture_decode"))
+
+
+def capture_latest_cells(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest record per imsi_areaCode kept as text cells by a checkpointed stream."""
+    return capture.capture_latest_cells(_capture_topic(spark, folder), run_dir(spark, "capture_cells"))
+
+
+def imsi_running_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Checkpointed running message count per subscriber."""
+    return capture.imsi_running_count(_capture_topic(spark, folder), run_dir(spark, "imsi_counts"))
+
+
+def imsi_count_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Running per-subscriber counts merged into database table imsi_count."""
+    out = run_dir(spark, "imsi_count_upsert")
+    return capture.imsi_count_upsert(_capture_topic(spark, folder), jdbc.derby_url(f"{out}/db"), out)
+
+
+def capture_dual_sink(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole probe job; returns the records read back from its cell table."""
+    out = run_dir(spark, "capture_dual_sink")
+    records, _ = capture.capture_dual_sink(_capture_topic(spark, folder), jdbc.derby_url(f"{out}/db"), out)
+    return records
+
+
+def word_count_running(spark: SparkSession, folder: str) -> DataFrame:
+    """Checkpointed cumulative count per searched word."""
+    words = parse_searches(table_stream(spark, folder, "search_log"), keep=())
+    return counts.run_running_counts(counts.running_counts(words, ["word"], "word_count"),
+                                     run_dir(spark, "word_count_running"), ["word"]).select("word", "word_count")
+
+
+def ad_click_filter(spark: SparkSession, folder: str) -> DataFrame:
+    """Ad clicks of users not flagged true in the blacklist, lines unchanged."""
+    blacklist = read_table(spark, folder, "ad_blacklist", ["user_name", "flag"])
+    return lines.filter_blacklisted(table_stream(spark, folder, "ad_click_log"), blacklist,
+                                    run_dir(spark, "ad_click_filter"))
+
+
+def service_feed_to_db(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid service lines appended to database table service_info."""
+    out = run_dir(spark, "service_feed")
+    return lines.service_feed_to_db(table_stream(spark, folder, "service_feed"), jdbc.derby_url(f"{out}/db"), out)
+
+
+def stream_preview(spark: SparkSession, folder: str) -> DataFrame:
+    """The first rows of each micro-batch of the search stream."""
+    return lines.preview_stream(table_stream(spark, folder, "search_log"), run_dir(spark, "preview"))
