@@ -190,3 +190,35 @@ PRODUCT_ETL_SQL = (
     "FROM v WHERE coalesce(id, '') <> '' AND coalesce(name, '') <> '' AND coalesce(price, '') <> ''\n"
     "GROUP BY id"
 )
+
+
+BULK_COLUMNS = ["name", "age", "sex", "address", "tel"]
+
+
+def csv_to_cells(lines: DataFrame, columns: list[str], family: str, version: int,
+                 col: str = "line") -> tuple[DataFrame, DataFrame]:
+    """(cells, rejected lines) from CSV lines ``row_key,<columns...>``.
+
+    Fields become UTF-8 text cells named after ``columns`` (empty text kept);
+    lines with another number of fields are rejected.
+    """
+    n = len(columns) + 1
+    parts = F.split(F.col(col), ",", -1)
+    tagged = lines.withColumn("_f", parts)
+    valid = tagged.where(F.size("_f") == n)
+    rejected = tagged.where(F.size("_f") != n).select(col, F.lit(f"expected {n} fields").alias("reject_reason"))
+    wide = valid.select(F.get(F.col("_f"), 0).alias("row_key"),
+                        *[F.get(F.col("_f"), i + 1).alias(c) for i, c in enumerate(columns)])
+    return C.to_cells(wide, "row_key", family, version, columns), rejected
+
+
+def bulk_load_cells(lines: DataFrame, out_dir: str, version: int, columns: list[str] | None = None,
+                    family: str = "info") -> DataFrame:
+    """Replace ``out_dir`` with key-sorted cell files built from CSV lines and return them.
+
+    Rejected lines are written to ``<out_dir>_rejected``.
+    """
+    cells, rejected = csv_to_cells(lines, columns or BULK_COLUMNS, family, version)
+    C.write_sorted_cells(cells, out_dir)
+    rejected.write.mode("overwrite").json(f"{out_dir}_rejected")
+    return lines.sparkSession.read.parquet(out_dir)

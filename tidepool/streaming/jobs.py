@@ -103,3 +103,9 @@ def service_feed_to_db(spark: SparkSession, folder: str) -> DataFrame:
 def stream_preview(spark: SparkSession, folder: str) -> DataFrame:
     """The first rows of each micro-batch of the search stream."""
     return lines.preview_stream(table_stream(spark, folder, "search_log"), run_dir(spark, "preview"))
+
+
+def word_count_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    """Running word counts as they stood after every 5 s arrival interval of the search log."""
+    words = parse_searches(read_table(spark, folder, "search_log", ["arrival_ts", "line"]))
+    return counts.count_snapshots(words, "arrival_ts", "word", 5, "word_count")
