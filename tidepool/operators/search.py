@@ -22,12 +22,40 @@ B = 0.75
 
 def build_postings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per document and term the term frequency, plus the document's length in tokens."""
-    tok = docs.select(F.col(id_col).alias("doc_id"), tokens(F.col(text_col)).alias("_t"))
-    return (tok.select("doc_id", F.size("_t").cast("long").alias("doc_length"), F.explode("_t").alias("term"))
+    return postings_from_tokens(document_tokens(docs, id_col, text_col))
+
+
+def document_tokens(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``doc_id, doc_length, tokens`` per document; every document is kept, even without tokens."""
+    tok = docs.select(F.col(id_col).alias("doc_id"), tokens(F.col(text_col)).alias("tokens"))
+    return tok.select("doc_id", F.size("tokens").cast("long").alias("doc_length"), "tokens")
+
+
+def postings_from_tokens(doc_tokens: DataFrame) -> DataFrame:
+    """Postings from :func:`document_tokens`.
+
+    All tokens of a document sit in one task, so the map-side partial count
+    already yields final frequencies and the shuffle moves only postings rows.
+    """
+    return (doc_tokens.select("doc_id", "doc_length", F.explode("tokens").alias("term"))
             .groupBy("doc_id", "term", "doc_length").agg(F.count(F.lit(1)).alias("tf"))
             .select("doc_id", "term", "tf", "doc_length"))
 
 
+def write_index(docs: DataFrame, path: str, id_col: str = "doc_id", text_col: str = "text"
+                ) -> tuple[DataFrame, DataFrame]:
+    """Tokenise once, write ``postings`` and ``lengths`` under ``path`` and return both read back.
+
+    Searches then read the saved index instead of re-tokenising the corpus, and
+    the saved copy cuts the lineage back to the raw text.
+    """
+    spark = docs.sparkSession
+    doc_tokens = document_tokens(docs, id_col, text_col)
+    doc_tokens.select("doc_id", "doc_length").write.parquet(f"{path}/lengths")
+    postings_from_tokens(doc_tokens).write.parquet(f"{path}/postings")
+    return spark.read.parquet(f"{path}/postings"), spark.read.parquet(f"{path}/lengths")
+
+
 def update_postings(postings: DataFrame, upserts: DataFrame, deletes: DataFrame,
                     id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Apply upserted documents (replaced whole) and then deleted ids to postings.
@@ -80,10 +108,9 @@ def search_by_example(docs: DataFrame, example: dict, order: str, rows: int = 10
     return docs.where(cond).orderBy(F.col(order).asc()).limit(rows)
 
 
-def corpus_stats(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """One row: ``n_docs`` and ``avgdl``, the mean document length in tokens."""
-    return docs.agg(F.count(F.lit(1)).alias("n_docs"),
-                    F.avg(F.size(tokens(F.col(text_col))).cast("double")).alias("avgdl"))
+def corpus_stats(lengths: DataFrame) -> DataFrame:
+    """One row: ``n_docs`` and ``avgdl``, from per-document ``doc_length`` rows."""
+    return lengths.agg(F.count(F.lit(1)).alias("n_docs"), F.avg(F.col("doc_length").cast("double")).alias("avgdl"))
 
 
 def bm25_search(postings: DataFrame, terms: DataFrame, stats: DataFrame, start: int = 0, rows: int = 10,

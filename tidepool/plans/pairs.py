@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidepool.operators.relational import require_arity, route_by_parity, secondary_sort
-from tidepool.sources.files import write_key_value_text
 
 INTEGER = r"^[+-]?[0-9]+$"
 
@@ -29,8 +28,9 @@ def parse_pairs(lines: DataFrame, col: str = "line") -> tuple[DataFrame, DataFra
 def secondary_sort_pairs(lines: DataFrame, out_dir: str) -> DataFrame:
     """Per key, its values ascending and comma-terminated, routed by key parity and written.
 
-    Writes ``output=0`` and ``output=1`` folders of ``key TAB values`` lines
-    sorted by key, and ``_rejected`` with the rejected lines.  Returns
+    Writes ``outputs/output=0`` and ``outputs/output=1`` folders of
+    ``key TAB values`` lines, range-partitioned and sorted by key in one pass,
+    and ``_rejected`` with the rejected lines.  Returns
     ``(key, sorted_values, output)``.
     """
     pairs, rejected = parse_pairs(lines)
@@ -38,8 +38,8 @@ def secondary_sort_pairs(lines: DataFrame, out_dir: str) -> DataFrame:
     spark = lines.sparkSession
     result.write.parquet(f"{out_dir}/result")
     saved = spark.read.parquet(f"{out_dir}/result")
-    for output in (0, 1):
-        part = saved.where(F.col("output") == output).repartitionByRange("key")
-        write_key_value_text(part, "key", "sorted_values", f"{out_dir}/output={output}")
+    text = F.concat_ws("\t", F.col("key").cast("string"), F.col("sorted_values"))
+    (saved.repartitionByRange("output", "key").sortWithinPartitions("output", "key")
+     .select(text.alias("value"), "output").write.partitionBy("output").text(f"{out_dir}/outputs"))
     rejected.write.json(f"{out_dir}/_rejected")
     return saved.select("key", "sorted_values", "output")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidepool.operators import search as S
 from tidepool.operators.relational import top_k
+from tidepool.session import run_dir
 from tidepool.sources.files import read_table
 
 
@@ -32,13 +33,16 @@ def most_common_terms(postings: DataFrame, k: int = 2) -> DataFrame:
     return top_k(dfs, [F.col("df").desc(), F.col("term").asc()], k).select("term")
 
 
-def ranked_search(spark: SparkSession, folder: str, start: int = 10, rows: int = 10, n_terms: int = 2
-                  ) -> DataFrame:
-    """BM25 page of documents holding the corpus's two most common terms, 0-based offset."""
+def ranked_search(spark: SparkSession, folder: str, start: int = 10, rows: int = 10, n_terms: int = 2,
+                  index_dir: str | None = None) -> DataFrame:
+    """BM25 page of documents holding the corpus's two most common terms, 0-based offset.
+
+    The corpus is indexed once into ``index_dir``; the search reads the index.
+    """
     docs = read_table(spark, folder, "documents", ["doc_id", "text"])
-    postings = S.build_postings(docs)
+    postings, lengths = S.write_index(docs, index_dir or run_dir(spark, "search_index"))
     terms = most_common_terms(postings, n_terms)
-    return S.bm25_search(postings, terms, S.corpus_stats(docs), start, rows).select("position", "doc_id", "score")
+    return S.bm25_search(postings, terms, S.corpus_stats(lengths), start, rows).select("position", "doc_id", "score")
 
 
 def highlight_parts(spark: SparkSession, folder: str, terms: tuple[str, ...] = ("green", "red")) -> DataFrame:
