@@ -9,20 +9,32 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidepool.operators.relational import require_arity, route_by_parity, secondary_sort
+from tidepool.functions.text import split_fields
+from tidepool.operators.relational import route_by_parity, secondary_sort
 
-INTEGER = r"^[+-]?[0-9]+$"
+# Two tab-separated integers; trailing empty fields (extra tabs) do not count.
+PAIR_LINE = r"^([+-]?[0-9]+)\t([+-]?[0-9]+)\t*$"
 
 
 def parse_pairs(lines: DataFrame, col: str = "line") -> tuple[DataFrame, DataFrame]:
-    """(key, value) longs from two-field tab-separated lines, and the rejected lines."""
-    valid, rejected = require_arity(lines, col, 2, "\t")
-    k, v = F.get(F.col("fields"), 0), F.get(F.col("fields"), 1)
-    numeric = k.rlike(INTEGER) & v.rlike(INTEGER) & k.try_cast("long").isNotNull() & v.try_cast("long").isNotNull()
-    pairs = valid.where(numeric).select(k.try_cast("long").alias("key"), v.try_cast("long").alias("value"))
-    bad_numbers = (valid.where(~numeric).drop("fields")
-                   .withColumn("reject_reason", F.lit("fields are not integers")))
-    return pairs, rejected.unionByName(bad_numbers)
+    """(key, value) longs from two-field tab-separated lines, and the rejected lines.
+
+    One anchored pattern decides validity and yields both fields, so each line
+    is scanned a fixed number of times.  Rejected lines carry the reason.
+    """
+    c = F.col(col)
+    key = F.regexp_extract(c, PAIR_LINE, 1).try_cast("long")
+    value = F.regexp_extract(c, PAIR_LINE, 2).try_cast("long")
+    parsed = lines.select(c.alias(col), F.when(c.rlike(PAIR_LINE), F.struct(key.alias("key"), value.alias("value")))
+                          .alias("_p"))
+    ok = F.col("_p.key").isNotNull() & F.col("_p.value").isNotNull()
+    pairs = parsed.where(ok).select("_p.key", "_p.value")
+    n_fields = F.coalesce(F.size(split_fields(c, "\t")), F.lit(0))
+    rejected = parsed.where(~F.coalesce(ok, F.lit(False))).select(
+        c.alias(col),
+        F.when(n_fields != 2, F.concat(F.lit("expected 2 fields, found "), n_fields.cast("string")))
+        .otherwise(F.lit("fields are not integers")).alias("reject_reason"))
+    return pairs, rejected
 
 
 def secondary_sort_pairs(lines: DataFrame, out_dir: str) -> DataFrame:
