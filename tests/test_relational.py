@@ -52,3 +52,22 @@ def test_tag_partitions_counts(spark):
     df = spark.range(100).repartitionByRange(4, "id")
     tagged = R.tag_partitions(df).groupBy("partition_id").count().collect()
     assert sum(r["count"] for r in tagged) == 100 and len(tagged) == 4
+
+
+def test_small_wrappers(spark, tmp):
+    from tidepool.sources.catalog import load_text_table, sql_over_views
+    from tidepool.sources.files import cast_fields, read_delimited
+
+    df = spark.createDataFrame([("1 north c 5 9 view x",), ("2 south c 6 9 View x",)], "line string")
+    assert R.filter_log_field(df, "line", 5, "view").count() == 1
+    counts = spark.createDataFrame([("b", 2), ("a", 2), ("c", 5)], "w string, n long")
+    assert [r.w for r in R.sort_by_measure(counts, "n", ["w"]).collect()] == ["c", "a", "b"]
+    assert R.project(R.filter_rows(counts, F.col("n") > 2), (F.col("n") + 1).alias("m")).first().m == 6
+    with open(f"{tmp}/s.txt", "w") as f:
+        f.write("1\x01 leo\x01 18\n2\x01Marry\x01x\n")
+    rows = cast_fields(read_delimited(spark, f"{tmp}/s.txt", ["id", "name", "age"], "\x01"), {"id": "int", "age": "int"})
+    assert sorted(tuple(r) for r in rows.collect()) == [(1, " leo", 18), (2, "Marry", None)]
+    table = load_text_table(spark, f"{tmp}/s.txt", "students_text", ["id", "name", "age"], {"age": "int"})
+    assert table.count() == 2
+    got = sql_over_views(spark, "SELECT count(*) AS n FROM v WHERE n >= 2", v=counts).first().n
+    assert got == 3

@@ -29,6 +29,26 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Dat
     return df
 
 
+def project(df: DataFrame, *exprs: str | Column) -> DataFrame:
+    """Columns and computed columns (such as ``F.col("age") + 1``)."""
+    return df.select(*exprs)
+
+
+def filter_rows(df: DataFrame, predicate: str | Column) -> DataFrame:
+    """Rows satisfying a predicate; Spark pushes comparisons into the scan."""
+    return df.where(predicate)
+
+
+def filter_log_field(df: DataFrame, col: str, index: int, value: str, sep: str = " ") -> DataFrame:
+    """Log lines whose positional field (0-based) equals ``value`` exactly."""
+    return df.where(F.get(split_fields(F.col(col), sep), index) == value)
+
+
+def sort_by_measure(df: DataFrame, measure: str, tiebreak: Sequence[str] = ()) -> DataFrame:
+    """Total order by descending measure, then ascending tie-break columns."""
+    return df.orderBy(F.col(measure).desc(), *[F.col(c).asc() for c in tiebreak])
+
+
 def filter_in(df: DataFrame, col: str, values: Iterable) -> DataFrame:
     """Rows whose value equals a list entry exactly; an empty list keeps nothing."""
     vals = list(values)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.operators.aggregates import max_by_key
@@ -16,15 +16,23 @@ MISSING_READING = 9999
 VALID_QUALITY = "^[01459]$"
 
 
+def valid_reading(temperature: str = "temperature", quality: str = "quality") -> Column:
+    """A reading counts when it parsed, is not the missing sentinel, and has an accepted quality code."""
+    return F.coalesce(F.col(temperature).isNotNull() & (F.col(temperature) != MISSING_READING)
+                      & F.col(quality).rlike(VALID_QUALITY), F.lit(False))
+
+
+def filter_readings(readings: DataFrame, temperature: str = "temperature", quality: str = "quality") -> DataFrame:
+    return readings.where(valid_reading(temperature, quality))
+
+
 def weather_readings_from(lines: DataFrame) -> DataFrame:
     """Typed readings with a validity mark, one row per line."""
     cut = read_fixed_width(lines, WEATHER_LAYOUT, "line", MIN_LINE_LENGTH)
     temp = F.when(F.col("temperature_text").rlike(r"^[+-][0-9]{4}$"),
                   F.col("temperature_text").cast("int"))
     return (cut.withColumn("temperature", temp)
-            .withColumn("valid", F.coalesce(F.col("temperature").isNotNull()
-                                            & (F.col("temperature") != MISSING_READING)
-                                            & F.col("quality").rlike(VALID_QUALITY), F.lit(False)))
+            .withColumn("valid", valid_reading())
             .select("line", "year", "temperature", "quality", "valid"))
 
 

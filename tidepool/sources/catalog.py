@@ -86,3 +86,22 @@ def list_databases(spark: SparkSession) -> list[str]:
 
 def drop_database(spark: SparkSession, database: str) -> None:
     spark.sql(f"DROP DATABASE IF EXISTS `{database}` CASCADE")
+
+
+def load_text_table(spark: SparkSession, path: str, table: str, columns: list[str], types: dict[str, str] | None = None,
+                    sep: str = "\x01", database: str = DEFAULT_DATABASE) -> DataFrame:
+    """Drop, create and fill a table from delimited text (Hive's default ``\\x01`` separator).
+
+    The source files stay in place.
+    """
+    from tidepool.sources.files import cast_fields, read_delimited
+
+    rows = read_delimited(spark, path, columns, sep)
+    return load_table(cast_fields(rows, types or {}), table, database)
+
+
+def sql_over_views(spark: SparkSession, query: str, **views: DataFrame) -> DataFrame:
+    """Run SQL over DataFrames registered as temporary views under the given names."""
+    for name, df in views.items():
+        df.createOrReplaceTempView(name)
+    return spark.sql(query)

@@ -90,3 +90,24 @@ def write_key_value_text(df: DataFrame, key: str | Column, value: str | Column,
         out = out.sortWithinPartitions("_k")
     out.select(F.concat_ws("\t", F.col("_k").cast("string"), F.col("_v").cast("string")).alias("value")) \
         .write.mode(mode).text(path)
+
+
+def read_delimited(spark: SparkSession, path: str, columns: list[str], sep: str = ",") -> DataFrame:
+    """Text lines split on a literal separator into string columns (no quoting), for typing afterwards.
+
+    Missing trailing fields are null; use :func:`cast_fields` to type them.
+    """
+    schema = ", ".join(f"`{c}` string" for c in columns)
+    return spark.read.schema(schema).option("sep", sep).option("quote", "").option("mode", "PERMISSIVE").csv(path)
+
+
+def cast_fields(df: DataFrame, types: dict[str, str], trim: bool = True) -> DataFrame:
+    """Convert text columns to the given types; text that does not convert becomes null."""
+    out = []
+    for c in df.columns:
+        if c in types:
+            v = F.trim(F.col(c)) if trim else F.col(c)
+            out.append(v.try_cast(types[c]).alias(c))
+        else:
+            out.append(F.col(c))
+    return df.select(*out)
