@@ -12,6 +12,7 @@ import pyarrow as pa
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tidepool.session import scratch_dir
 
@@ -25,7 +26,7 @@ _shipped: set[str] = set()
 
 
 def in_batches(df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
-               schema: str) -> DataFrame:
+               schema: str | StructType) -> DataFrame:
     """``mapInArrow`` with this package sent along, so executors need not have it installed."""
     context = df.sparkSession.sparkContext
     if context.applicationId not in _shipped:
