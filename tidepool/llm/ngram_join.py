@@ -6,7 +6,7 @@ set sizes alone:
 
 1. Equal sets link always, so one document stands for all that share a set.
 2. A document with a link shares at least four fifths of its shingles.  Looking only at
-   the shingles in a fixed quarter of the hash range, a document with more unshared ones
+   the shingles in a fixed third of the hash range, a document with more unshared ones
    than a fifth of its whole set can have no link.
 3. Of the documents left, two that link have in common one of the rarest shingles of
    each (a fifth of the set and one more).  Documents that share such a shingle meet in a block.
@@ -31,7 +31,7 @@ SHINGLE_WORDS = 5
 PERCENT = 80
 #: Documents that meet in one matrix product, about.  Larger groups are dealt over pairs of blocks.
 BLOCK_DOCUMENTS = 1000
-_QUARTER = np.uint64(1 << 62)
+_THIRD = np.uint64((1 << 64) // 3)
 _SLAB_CELLS = 1 << 23
 
 
@@ -39,7 +39,7 @@ def shingle_sets(docs: DataFrame, whole: bool, words: int = SHINGLE_WORDS) -> Da
     """Each text's set of distinct shingles, A-Z counting as a-z.
 
     Gives doc_id, n_shingles, low and high (128 bits that name the set) and shingles: the
-    64-bit hashes, all with ``whole``, else those in the lowest quarter of the hash range.
+    64-bit hashes, all with ``whole``, else those in the lowest third of the hash range.
     A text with fewer words is one shingle; a text without words, or null, has none.
     """
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -56,7 +56,7 @@ def shingle_sets(docs: DataFrame, whole: bool, words: int = SHINGLE_WORDS) -> Da
                     total = np.r_[np.uint64(0), np.cumsum(mix(every + np.uint64(salt)), dtype=np.uint64)]
                     ends = np.r_[0, np.cumsum(sizes)]
                     sums.append((total[ends[1:]] - total[ends[:-1]]).view(np.int64))
-                kept = np.ones(len(every), dtype=bool) if whole else every < _QUARTER
+                kept = np.ones(len(every), dtype=bool) if whole else every < _THIRD
                 ends = np.r_[0, np.cumsum(kept)][np.r_[0, np.cumsum(sizes)]]
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": batch["doc_id"].slice(part.first, len(sizes)), "n_shingles": pa.array(sizes),
