@@ -74,3 +74,11 @@ def test_cells_to_rows_inverts_to_cells(spark):
 def test_row_count_counts_rows_not_cells(spark):
     df = fixture(spark).withColumn("table_name", F.lit("t"))
     assert C.row_count(df).first().row_count == 4
+
+
+def test_deletes_return_repeated_cells_once_and_bad_bytes_decode(spark):
+    cells = spark.createDataFrame([("t", "r", "f", "q", 1, bytearray(b"a\xff"))] * 2,
+                                  "table_name string, row_key string, family string, qualifier string, version long, value binary")
+    none = spark.createDataFrame([], "row_key string, scope string, family string, qualifier string")
+    left = C.delete_cells(cells, none)
+    assert [r[0] for r in left.select(C.decode_text(left.value)).collect()] == ["a�"]

@@ -4,7 +4,8 @@ from pyspark.sql import functions as F
 
 from tidepool.plans.logs import parse_clicks, product_click_counts, rank_products
 from tidepool.sources import jdbc
-from tidepool.streaming import counts, lines, windows
+from tidepool.functions.capture import decode_capture
+from tidepool.streaming import capture, counts, lines, windows
 from tidepool.streaming.sources import table_stream
 
 T0 = dt.datetime(2024, 3, 4, 0, 0, 0)
@@ -93,3 +94,58 @@ def test_table_stream_reads_single_file_table(spark, data_dir, tmp):
     stream = table_stream(spark, f"{data_dir}/sf0.001", "search_log")
     got = lines.stream_file_lines(stream, f"{tmp}/out")
     assert got.count() == spark.read.parquet(f"{data_dir}/sf0.001/search_log.parquet").count()
+
+
+def rows_of(df):
+    return sorted((tuple(r) for r in df.collect()), key=str)
+
+
+def test_windows_do_not_depend_on_batches(spark, data_dir, tmp):
+    """Shuffled files, one a trigger, give the rows of one batch."""
+    log = spark.read.parquet(f"{data_dir}/sf0.001/search_log.parquet").select("arrival_ts", "line")
+    log.repartition(5).write.parquet(f"{tmp}/five")
+    log.coalesce(1).write.parquet(f"{tmp}/one")
+    stream = lambda name: spark.readStream.schema(log.schema).option("maxFilesPerTrigger", 1).parquet(f"{tmp}/{name}")
+    for job in (windows.hot_words_window, windows.search_word_window_count, windows.word_count_per_batch):
+        whole = rows_of(job(stream("one"), f"{tmp}/{job.__name__}-one"))
+        assert whole and rows_of(job(stream("five"), f"{tmp}/{job.__name__}-five")) == whole
+
+
+def test_capture_stream_counts_lagging_partitions(spark, data_dir, tmp):
+    """One file for each topic partition, read one after another, loses no message."""
+    topic = spark.read.parquet(f"{data_dir}/sf0.001/capture_messages.parquet")
+    topic.repartition("kafka_partition").write.partitionBy("kafka_partition").parquet(f"{tmp}/topic")
+    stream = lambda: spark.readStream.schema(topic.schema).option("maxFilesPerTrigger", 1).parquet(f"{tmp}/topic")
+    places = topic.select("kafka_partition", "kafka_offset").distinct()
+    assert capture.topic_records(stream(), f"{tmp}/records").count() == places.count()
+    once, _ = decode_capture(topic.dropDuplicates(["kafka_partition", "kafka_offset"]))
+    want = rows_of(once.where("imsi is not null").groupBy("imsi").count())
+    assert rows_of(capture.imsi_running_count(stream(), f"{tmp}/counts")) == want
+
+
+def test_continuous_run_shows_new_rows_until_stopped(spark, tmp):
+    write_part(spark, f"{tmp}/src", click_rows(0, 5))
+    clicks = parse_clicks(spark.readStream.schema(CLICK_SCHEMA).parquet(f"{tmp}/src"))
+    assert windows.read_hot_products(spark, f"{tmp}/out").count() == 0
+    query = windows.start_pane_counts(clicks, f"{tmp}/out", ["category", "product"], 10, available_now=False)
+    query.processAllAvailable()
+    before = windows.read_hot_products(spark, f"{tmp}/out").count()
+    write_part(spark, f"{tmp}/src", click_rows(600, 5))
+    query.processAllAvailable()
+    assert windows.read_hot_products(spark, f"{tmp}/out").count() > before > 0
+    query.stop()
+
+
+def test_long_subscriber_id_is_merged(spark, tmp):
+    url = jdbc.derby_url(f"{tmp}/db")
+    # A made-up id of 100 characters.
+    counts.upsert_counts_writer(url, "imsi_count", "imsi", "nums", capture.IMSI_COUNT_TYPES)(
+        spark.createDataFrame([("7" * 100, 2)], "imsi string, nums long"), 0)
+    assert rows_of(jdbc.read_jdbc(spark, url, "imsi_count")) == [("7" * 100, 2)]
+
+
+def test_database_comes_from_the_session(spark, tmp):
+    assert jdbc.database_url(spark, tmp) == jdbc.derby_url(f"{tmp}/db")
+    spark.conf.set(jdbc.URL_SETTING, "jdbc:example://server/shop")
+    assert jdbc.database_url(spark, tmp) == "jdbc:example://server/shop"
+    spark.conf.unset(jdbc.URL_SETTING)

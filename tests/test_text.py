@@ -51,3 +51,8 @@ def test_tokens_han_and_case(spark):
     got = one(spark, tokens("v"), "Spark流处理 v2.0 ÉCOLE")
     assert got == ["spark", "流", "处", "理", "v2", "0", "école"]
     assert one(spark, tokens("v"), None) == []
+
+
+def test_line_end_is_part_of_the_last_field(spark):
+    df = spark.createDataFrame([("a \r",), ("a  ",), ("a b\n",)], "line string")
+    assert [r[0] for r in df.select(split_fields("line")).collect()] == [["a", "\r"], ["a"], ["a", "b\n"]]

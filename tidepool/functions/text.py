@@ -28,7 +28,7 @@ def split_fields(col: ColumnOrName, sep: str = " ") -> Column:
     """
     c = _col(col)
     quoted = re.escape(sep)
-    stripped = F.regexp_replace(c, f"(?:{quoted})+$", "")
+    stripped = F.rtrim(c, F.lit(sep)) if len(sep) == 1 else F.regexp_replace(c, rf"(?:{quoted})+\z", "")
     return (F.when(c.isNull(), F.lit(None))
             .when((stripped == "") & (c != ""), F.array().cast("array<string>"))
             .otherwise(F.split(stripped, quoted, -1)))

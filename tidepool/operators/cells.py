@@ -45,7 +45,8 @@ def text_value(col: Column) -> Column:
 
 
 def decode_text(col: Column) -> Column:
-    return F.decode(col, "UTF-8")
+    """UTF-8 bytes as a text; invalid bytes become replacement characters."""
+    return F.make_valid_utf8(col.cast("string"))
 
 
 def latest_cells(cells: DataFrame, priority: str | None = None) -> DataFrame:
@@ -170,7 +171,7 @@ def conditional_put(cells: DataFrame, puts: DataFrame, conditions: DataFrame) ->
 
 
 def delete_cells(cells: DataFrame, deletes: DataFrame) -> DataFrame:
-    """Remove cells by scope and return every remaining cell version.
+    """Remove cells by scope and return every remaining cell version once.
 
     ``deletes`` has ``row_key, scope, family, qualifier``; scope ``row`` removes
     every cell of the row, ``family`` every cell of the family in that row, and
@@ -185,7 +186,8 @@ def delete_cells(cells: DataFrame, deletes: DataFrame) -> DataFrame:
                          .groupBy(*keys).agg(F.max("version").alias("version")))
     return (cells.join(rows, "row_key", "left_anti")
             .join(fams, ["row_key", "family"], "left_anti")
-            .join(newest_of_targets, keys + ["version"], "left_anti"))
+            .join(newest_of_targets, keys + ["version"], "left_anti")
+            .distinct())
 
 
 def copy_columns(cells: DataFrame, family: str, qualifiers: Iterable[str], target_table: str) -> DataFrame:

@@ -1,8 +1,7 @@
 """Filters, joins, rankings, sorts and pages over DataFrames.
 
 Every operator returns a lazy DataFrame; Catalyst pushes the filters into the
-scan and chooses the join algorithm.  Small sides are broadcast only after a
-bounded row count proves them small; otherwise the shuffle join stays.
+scan and chooses the join algorithm by the sizes in bytes that it finds.
 """
 
 from __future__ import annotations
@@ -14,20 +13,6 @@ from pyspark.sql import functions as F
 
 from tidepool.functions.text import split_fields
 
-# Largest side, in rows, that a join broadcasts after checking its size.
-BROADCAST_ROW_LIMIT = 1_000_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast when it holds at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows.  A larger side is returned
-    unchanged so the planner keeps a shuffle join.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
 
 def project(df: DataFrame, *exprs: str | Column) -> DataFrame:
     """Columns and computed columns (such as ``F.col("age") + 1``)."""
@@ -108,24 +93,21 @@ def flag_per_key(listing: DataFrame, key: str, flag: str) -> DataFrame:
     return listing.groupBy(key).agg(F.max(F.col(flag)).alias(flag))
 
 
-def attach_flag(df: DataFrame, user: Column, listing: DataFrame, key: str, flag: str,
-                max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def attach_flag(df: DataFrame, user: Column, listing: DataFrame, key: str, flag: str) -> DataFrame:
     """Add the listing's flag for each row's key without ever multiplying rows."""
-    flags = bounded_broadcast(flag_per_key(listing, key, flag).withColumnRenamed(key, "_flag_key"), max_rows)
+    flags = flag_per_key(listing, key, flag).withColumnRenamed(key, "_flag_key")
     return (df.withColumn("_flag_user", user)
             .join(flags, F.col("_flag_user") == F.col("_flag_key"), "left")
             .drop("_flag_key", "_flag_user"))
 
 
-def exclude_flagged(df: DataFrame, user: Column, listing: DataFrame, key: str, flag: str,
-                    max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def exclude_flagged(df: DataFrame, user: Column, listing: DataFrame, key: str, flag: str) -> DataFrame:
     """Drop rows whose key is listed with flag true; false, null or unlisted keys pass.
 
     Works on a stream as a stream-static anti join.
     """
     blocked = (listing.where(F.col(flag) == F.lit(True)).select(F.col(key).alias("_block_key"))
                .distinct())
-    blocked = bounded_broadcast(blocked, max_rows)
     return (df.withColumn("_block_user", user)
             .join(blocked, F.col("_block_user") == F.col("_block_key"), "left_anti")
             .drop("_block_user"))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidepool.functions.text import tokens
-from tidepool.operators.relational import bounded_broadcast, offset_rows
+from tidepool.operators.relational import offset_rows
 
 K1 = 1.2
 B = 0.75
@@ -113,20 +113,19 @@ def corpus_stats(lengths: DataFrame) -> DataFrame:
     return lengths.agg(F.count(F.lit(1)).alias("n_docs"), F.avg(F.col("doc_length").cast("double")).alias("avgdl"))
 
 
-def bm25_search(postings: DataFrame, terms: DataFrame, stats: DataFrame, start: int = 0, rows: int = 10,
-                max_terms: int = 1024) -> DataFrame:
+def bm25_search(postings: DataFrame, terms: DataFrame, stats: DataFrame, start: int = 0, rows: int = 10) -> DataFrame:
     """Rank documents holding every query term by BM25; rows ``start+1 .. start+rows``.
 
     ``terms`` has one column ``term`` (lower-cased tokens); ``stats`` is
     :func:`corpus_stats`.  Returns ``position, doc_id, score`` ordered by score
     descending, then doc_id.
     """
-    q = bounded_broadcast(terms.select("term").distinct(), max_terms)
+    q = terms.select("term").distinct()
     n_terms = q.agg(F.count(F.lit(1))).scalar()
     n_docs = stats.select("n_docs").scalar()
     avgdl = stats.select("avgdl").scalar()
     hits = postings.join(q, "term", "left_semi")
-    df_t = bounded_broadcast(hits.groupBy("term").agg(F.count(F.lit(1)).alias("df")), max_terms)
+    df_t = hits.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
     idf = F.log(F.lit(1.0) + (n_docs - F.col("df") + 0.5) / (F.col("df") + 0.5))
     tf = F.col("tf").cast("double")
     norm = tf + F.lit(K1) * (F.lit(1 - B) + F.lit(B) * F.col("doc_length") / avgdl)

@@ -70,13 +70,13 @@ def imsi_running_count(spark: SparkSession, folder: str) -> DataFrame:
 def imsi_count_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Running per-subscriber counts merged into database table imsi_count."""
     out = run_dir(spark, "imsi_count_upsert")
-    return capture.imsi_count_upsert(_capture_topic(spark, folder), jdbc.derby_url(f"{out}/db"), out)
+    return capture.imsi_count_upsert(_capture_topic(spark, folder), jdbc.database_url(spark, out), out)
 
 
 def capture_dual_sink(spark: SparkSession, folder: str) -> DataFrame:
     """The whole probe job; returns the records read back from its cell table."""
     out = run_dir(spark, "capture_dual_sink")
-    records, _ = capture.capture_dual_sink(_capture_topic(spark, folder), jdbc.derby_url(f"{out}/db"), out)
+    records, _ = capture.capture_dual_sink(_capture_topic(spark, folder), jdbc.database_url(spark, out), out)
     return records
 
 
@@ -97,7 +97,7 @@ def ad_click_filter(spark: SparkSession, folder: str) -> DataFrame:
 def service_feed_to_db(spark: SparkSession, folder: str) -> DataFrame:
     """Valid service lines appended to database table service_info."""
     out = run_dir(spark, "service_feed")
-    return lines.service_feed_to_db(table_stream(spark, folder, "service_feed"), jdbc.derby_url(f"{out}/db"), out)
+    return lines.service_feed_to_db(table_stream(spark, folder, "service_feed"), jdbc.database_url(spark, out), out)
 
 
 def stream_preview(spark: SparkSession, folder: str) -> DataFrame:

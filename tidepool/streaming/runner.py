@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -51,11 +52,15 @@ def batch_folder_writer(path: str, transform: Callable[[DataFrame], DataFrame] |
 
 
 def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """All batch folders of a sink, with their ``batch_id``; empty when nothing was written."""
+    """All batch folders of a sink, with their ``batch_id``.
+
+    With a ``schema``, a sink that no batch has reached yet is empty; any other failure to
+    read it is raised.
+    """
     try:
         return spark.read.parquet(path)
-    except Exception:
-        if schema is None:
+    except AnalysisException as failure:
+        if schema is None or failure.getCondition() != "PATH_NOT_FOUND":
             raise
         return spark.createDataFrame([], schema + ", batch_id bigint")
 
@@ -65,13 +70,3 @@ def latest_per_key(df: DataFrame, keys: list[str], order: str = "batch_id") -> D
     cols = [c for c in df.columns if c not in keys]
     return (df.groupBy(*keys).agg(F.max_by(F.struct(*cols), F.col(order)).alias("_r"))
             .select(*keys, "_r.*"))
-
-
-def state_rows(spark: SparkSession, checkpoint: str) -> DataFrame:
-    """Keys and values held in a query's aggregation state after its last batch."""
-    return spark.read.format("statestore").load(checkpoint).select("key.*", "value.*")
-
-
-def last_batch_id(query: StreamingQuery) -> int:
-    progress = query.lastProgress
-    return int(progress["batchId"]) if progress else -1

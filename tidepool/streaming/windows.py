@@ -1,115 +1,81 @@
 """Windowed counts over arrival time: sliding and tumbling windows, with top-N per window.
 
-Counts are a streaming aggregation with a watermark in append mode, so each
-window is emitted once, when it is complete, and its state is then dropped.
-Ranking inside a window cannot run on a stream, so it runs per micro-batch on
-the windows that batch completed; a window always arrives whole.
-
-A bounded replay ends with some windows still open (the watermark never passes
-them).  :func:`run_windowed` then drains them from the checkpoint's state into a
-separate ``open`` folder; a later run that completes such a window supersedes
-its drained row.
+Each micro-batch counts its rows per pane, the stretch by which windows slide, and key,
+and keeps these partial counts in a folder of its own.  A window is the sum of its panes
+over all batches, and ranks are taken from whole windows.  So the result does not depend
+on how rows are dealt over batches, a late row corrects its windows, and no state is held.
+
+For a run that goes on until it is stopped, start the counts with ``available_now=False``
+and read the windows at any time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tidepool.functions.text import field
 from tidepool.operators.relational import top_n_per_group
 from tidepool.plans.logs import parse_clicks, parse_searches
-from tidepool.streaming.runner import batch_folder_writer, read_batches, run_stream, state_rows
-
-DEFAULT_WATERMARK = "10 minutes"
+from tidepool.streaming.runner import batch_folder_writer, read_batches, run_stream
 
 
-def windowed_counts(stream: DataFrame, ts: str, keys: Sequence[str], size: str, slide: str | None = None,
-                    watermark: str = DEFAULT_WATERMARK) -> DataFrame:
-    """Rows per window and key; windows are epoch-aligned ``[start, start + size)``."""
-    w = F.window(ts, size, slide) if slide else F.window(ts, size)
-    return stream.withWatermark(ts, watermark).groupBy(w.alias("window"), *keys).count()
+def start_pane_counts(stream: DataFrame, out: str, keys: Sequence[str], pane_seconds: int,
+                      ts: str = "arrival_ts", **run) -> StreamingQuery:
+    """Count a stream's rows per pane and key, a folder for each batch; returns the query."""
+    pane = F.floor(F.unix_micros(ts) / F.lit(pane_seconds * 1_000_000)) * pane_seconds
 
+    def count(batch: DataFrame) -> DataFrame:
+        return batch.groupBy(pane.cast("long").alias("pane"), *keys).agg(F.count(F.lit(1)).alias("n"))
 
-def _flatten(df: DataFrame, count_name: str) -> DataFrame:
-    others = [c for c in df.columns if c not in ("window", "count")]
-    return df.select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
-                     *others, F.col("count").alias(count_name))
+    return run_stream(stream, f"{out}/_checkpoint", batch_folder_writer(f"{out}/panes", count), **run)
 
 
-def run_windowed(stream_counts: DataFrame, out: str, count_name: str,
-                 finish: Callable[[DataFrame], DataFrame] | None = None, group: Sequence[str] = (),
-                 drain: bool = True, available_now: bool = True, processing_time: str | None = None
-                 ) -> DataFrame:
-    """Run an append-mode windowed count into ``out`` and return the emitted rows.
+def read_window_counts(spark: SparkSession, out: str, key_types: str, count_name: str, size: int,
+                       slide: int | None = None) -> DataFrame:
+    """Rows per window and key from all batches so far; windows are epoch-aligned ``[start, start + size)``.
 
-    ``finish`` post-processes the flattened counts of each batch (for example
-    a top-N per window); ``group`` names the columns (besides ``window_start``)
-    of the unit ``finish`` works on, so a completed unit replaces a drained one.
+    ``key_types`` names the keys and their types, as ``start_pane_counts`` wrote them.
+    ``slide`` is the pane length, ``size`` a multiple of it.
     """
-    spark = stream_counts.sparkSession
-    checkpoint = f"{out}/_checkpoint"
-
-    def shape(df: DataFrame) -> DataFrame:
-        flat = _flatten(df, count_name)
-        return finish(flat) if finish else flat
-
-    run_stream(stream_counts, checkpoint, batch_folder_writer(f"{out}/closed", shape),
-                       available_now=available_now, processing_time=processing_time)
-    if available_now and drain:
-        leftover = state_rows(spark, checkpoint)
-        if "count" not in leftover.columns:
-            value_col = [c for c in leftover.columns if c not in stream_counts.columns][0]
-            leftover = leftover.withColumnRenamed(value_col, "count")
-        shape(leftover.select("window", *[c for c in leftover.columns if c not in ("window", "count")], "count")) \
-            .write.mode("overwrite").parquet(f"{out}/open")
-    return read_windowed(spark, out, ["window_start", *group])
-
-
-def read_windowed(spark: SparkSession, out: str, unit: Sequence[str]) -> DataFrame:
-    """Completed windows plus drained open windows no completed batch has superseded."""
-    closed = read_batches(spark, f"{out}/closed").drop("batch_id")
-    try:
-        opened = spark.read.parquet(f"{out}/open")
-    except Exception:
-        return closed
-    return closed.unionByName(opened.join(closed.select(*unit).distinct(), list(unit), "left_anti"))
-
-
-def hot_products_window(stream_lines: DataFrame, out: str, n: int = 3, size: str = "60 seconds",
-                        slide: str = "10 seconds", watermark: str = DEFAULT_WATERMARK, **run) -> DataFrame:
-    """The ``n`` most clicked products per category in each sliding window of a click stream."""
-    clicks = parse_clicks(stream_lines)
-    counts = windowed_counts(clicks, "arrival_ts", ["category", "product"], size, slide, watermark)
+    slide = slide or size
+    panes = read_batches(spark, f"{out}/panes", f"pane bigint, {key_types}, n bigint")
+    keys = [c for c in panes.columns if c not in ("pane", "n", "batch_id")]
+    counts = panes.groupBy("pane", *keys).agg(F.sum("n").alias("n"))
+    if size > slide:
+        starts = F.explode(F.sequence(F.col("pane") - (size - slide), F.col("pane"), F.lit(slide)))
+        counts = counts.select(starts.alias("pane"), *keys, "n").groupBy("pane", *keys).agg(F.sum("n").alias("n"))
+    return counts.select(F.timestamp_seconds("pane").alias("window_start"), F.timestamp_seconds(F.col("pane") + size).alias("window_end"),
+                         *keys, F.col("n").alias(count_name))
 
-    def rank(df: DataFrame) -> DataFrame:
-        return top_n_per_group(df, ["window_start", "category"],
-                               [F.col("click_count").desc(), F.col("product").asc()], n) \
-            .select("window_start", "window_end", "category", "product", "click_count")
 
-    return run_windowed(counts, out, "click_count", rank, ["category"], **run)
+def read_hot_products(spark: SparkSession, out: str, n: int = 3, size: int = 60, slide: int = 10) -> DataFrame:
+    """The ``n`` most clicked products per category in each window counted so far."""
+    counts = read_window_counts(spark, out, "category string, product string", "click_count", size, slide)
+    return (top_n_per_group(counts, ["window_start", "category"], [F.col("click_count").desc(), F.col("product").asc()], n)
+            .select("window_start", "window_end", "category", "product", "click_count"))
 
 
-def hot_words_window(stream_lines: DataFrame, out: str, n: int = 3, size: str = "60 seconds",
-                     slide: str = "10 seconds", watermark: str = DEFAULT_WATERMARK, **run) -> DataFrame:
-    """The ``n`` most searched words in each sliding window of a search stream."""
-    counts = windowed_counts(parse_searches(stream_lines), "arrival_ts", ["word"], size, slide, watermark)
+def hot_products_window(stream_lines: DataFrame, out: str, n: int = 3, size: int = 60, slide: int = 10, **run) -> DataFrame:
+    """The ``n`` most clicked products per category in each sliding window of a click stream."""
+    start_pane_counts(parse_clicks(stream_lines), out, ["category", "product"], slide, **run)
+    return read_hot_products(stream_lines.sparkSession, out, n, size, slide)
 
-    def rank(df: DataFrame) -> DataFrame:
-        return top_n_per_group(df, ["window_start"], [F.col("search_count").desc(), F.col("word").asc()], n) \
-            .select("window_start", "window_end", "word", "search_count")
 
-    return run_windowed(counts, out, "search_count", rank, [], **run)
+def hot_words_window(stream_lines: DataFrame, out: str, n: int = 3, size: int = 60, slide: int = 10, **run) -> DataFrame:
+    """The ``n`` most searched words in each sliding window of a search stream."""
+    counts = search_word_window_count(stream_lines, out, size, slide, **run)
+    return (top_n_per_group(counts, ["window_start"], [F.col("search_count").desc(), F.col("word").asc()], n)
+            .select("window_start", "window_end", "word", "search_count"))
 
 
-def search_word_window_count(stream_lines: DataFrame, out: str, size: str = "60 seconds",
-                             slide: str = "10 seconds", watermark: str = DEFAULT_WATERMARK, **run) -> DataFrame:
+def search_word_window_count(stream_lines: DataFrame, out: str, size: int = 60, slide: int = 10, **run) -> DataFrame:
     """Searches per word in each sliding window."""
-    counts = windowed_counts(parse_searches(stream_lines), "arrival_ts", ["word"], size, slide, watermark)
-    return run_windowed(counts, out, "search_count", None, ["word"], **run) \
-        .select("window_start", "window_end", "word", "search_count")
+    start_pane_counts(parse_searches(stream_lines), out, ["word"], slide, **run)
+    return read_window_counts(stream_lines.sparkSession, out, "word string", "search_count", size, slide)
 
 
 def parse_page_views(lines: DataFrame, action: str = "view") -> DataFrame:
@@ -120,21 +86,17 @@ def parse_page_views(lines: DataFrame, action: str = "view") -> DataFrame:
             .where(F.col("page_id").isNotNull()))
 
 
-def page_view_counts(stream_lines: DataFrame, out: str, size: str = "10 seconds",
-                     watermark: str = DEFAULT_WATERMARK, **run) -> DataFrame:
-    """Views per page in tumbling windows; each closed window's counts are persisted."""
-    counts = windowed_counts(parse_page_views(stream_lines), "arrival_ts", ["page_id"], size, None, watermark)
-    return run_windowed(counts, out, "pv", None, ["page_id"], **run) \
-        .select("window_start", "window_end", "page_id", "pv")
+def page_view_counts(stream_lines: DataFrame, out: str, size: int = 10, **run) -> DataFrame:
+    """Views per page in tumbling windows."""
+    start_pane_counts(parse_page_views(stream_lines), out, ["page_id"], size, **run)
+    return read_window_counts(stream_lines.sparkSession, out, "page_id bigint", "pv", size)
 
 
-def word_count_per_batch(stream_lines: DataFrame, out: str, size: str = "4 seconds",
-                         watermark: str = DEFAULT_WATERMARK, **run) -> DataFrame:
+def word_count_per_batch(stream_lines: DataFrame, out: str, size: int = 4, **run) -> DataFrame:
     """Searched words counted within each arrival-time batch interval; nothing carries over."""
-    counts = windowed_counts(parse_searches(stream_lines), "arrival_ts", ["word"], size, None, watermark)
-    return run_windowed(counts, out, "word_count", None, ["word"], **run) \
-        .select(F.col("window_start").alias("batch_start"), "word", "word_count")
-
+    start_pane_counts(parse_searches(stream_lines), out, ["word"], size, **run)
+    return (read_window_counts(stream_lines.sparkSession, out, "word string", "word_count", size)
+            .select(F.col("window_start").alias("batch_start"), "word", "word_count"))
 
 
 def _window_sql(source: str, size: int, slide: int) -> str:
