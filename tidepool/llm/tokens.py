@@ -21,6 +21,7 @@ TOKENIZER = "word_bpe_49k.json"
 #: Letters, then symbols that the split pattern never joins to letters.
 _PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,!?;:|*#$%&]*)")
 _SLOTS = 1 << 22
+_PARTS = 400_000
 
 
 class Ids(NamedTuple):
@@ -74,6 +75,8 @@ class TextEncoder:
 
     def _encoded(self, words: list[str]) -> list[bytes]:
         """Ids of new words; equal letters in another case or before other symbols are encoded once."""
+        if len(self._parts) > _PARTS:
+            self._parts.clear()
         plain = [_PLAIN.fullmatch(w) for w in words]
         heads = [m[1].lower() if m else "" for m in plain]
         parts = list({p for m, h in zip(plain, heads) if m for p in (h, m[2]) if p and p not in self._parts})
