@@ -85,7 +85,8 @@ def _features(sample: DataFrame) -> list[tuple[str, np.ndarray, np.ndarray]]:
                 yield pa.RecordBatch.from_pylist(rows)
 
     found = in_batches(sample.select("text", "lang"), count, "lang string, buckets binary, shares binary").collect()
-    return sorted((r["lang"], np.frombuffer(r["buckets"], "<u2").tolist(), np.frombuffer(r["shares"], "<f4").tolist()) for r in found)
+    ordered = sorted((r["lang"], bytes(r["buckets"]), bytes(r["shares"])) for r in found)
+    return [(lang, np.frombuffer(buckets, "<u2"), np.frombuffer(shares, "<f4")) for lang, buckets, shares in ordered]
 
 
 def _softmax(x: np.ndarray) -> np.ndarray:
@@ -98,7 +99,7 @@ def train(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE, seed: int =
 
     Without any labelled text the model knows no language.
     """
-    texts = [(lang, np.array(buckets), np.array(shares, dtype=np.float32)) for lang, buckets, shares in _features(_labelled(docs, per_language))]
+    texts = _features(_labelled(docs, per_language))
     languages = sorted({lang for lang, _, _ in texts})
     if not languages:
         return Model([], np.zeros((BUCKETS, 0), dtype=np.float32), np.zeros(0), 0.0)
