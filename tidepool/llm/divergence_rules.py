@@ -15,7 +15,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidepool.llm.tables import documents, in_batches
@@ -76,8 +76,8 @@ def language_references(docs: DataFrame) -> References:
 
     found = in_batches(docs.select("text", F.col("lang").cast("string")), counts, "lang string, kind long, key long, n long")
     summed = found.groupBy("lang", "kind", "key").agg(F.sum("n").alias("n"))
-    totals = summed.filter("kind = 2").select("lang", F.col("n").alias("words"))
-    rows = (summed.join(totals, "lang").filter(F.expr(f"kind = 0 or kind = 1 and n >= {COMMON_SHARE} * words"))
+    words = F.sum(F.when(F.col("kind") == 2, F.col("n"))).over(Window.partitionBy("lang"))
+    rows = (summed.withColumn("words", words).filter(F.expr(f"kind = 0 or kind = 1 and n >= {COMMON_SHARE} * words"))
             .select("lang", "kind", "key", F.expr("n / greatest(words, 1)").alias("share"), "n").collect())
     languages = sorted({r["lang"] for r in rows if r["kind"] == 1})
     vocabulary = np.unique(np.array([r["key"] for r in rows if r["kind"] == 1], dtype=np.int64).view(np.uint64))
