@@ -149,3 +149,13 @@ def test_database_comes_from_the_session(spark, tmp):
     spark.conf.set(jdbc.URL_SETTING, "jdbc:example://server/shop")
     assert jdbc.database_url(spark, tmp) == "jdbc:example://server/shop"
     spark.conf.unset(jdbc.URL_SETTING)
+
+
+def test_billing_does_not_depend_on_batches(spark, tmp):
+    # Made-up clicks: a blocked user, an unlisted one, a line without an ad, and a late click.
+    day = dt.timedelta(days=1)
+    for part in ([(T0 + day, "1 bad ad1"), (T0 + day, "1 ann ad1"), (T0, "1 ann")], [(T0, "1 ann ad1"), (T0 + day, "1 ann ad1")]):
+        write_part(spark, f"{tmp}/src", part)
+    listed = spark.createDataFrame([("bad", True), ("bad", True), ("ann", False)], "user_name string, flag boolean")
+    stream = spark.readStream.schema(CLICK_SCHEMA).option("maxFilesPerTrigger", 1).parquet(f"{tmp}/src")
+    assert rows_of(lines.ad_click_billing(stream, listed, f"{tmp}/out")) == [(T0.date(), "ad1", 1, 0), ((T0 + day).date(), "ad1", 2, 1)]

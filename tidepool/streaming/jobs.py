@@ -94,6 +94,12 @@ def ad_click_filter(spark: SparkSession, folder: str) -> DataFrame:
                                     run_dir(spark, "ad_click_filter"))
 
 
+def ad_click_billing(spark: SparkSession, folder: str) -> DataFrame:
+    """Billable and blocked ad clicks per day and ad."""
+    blacklist = read_table(spark, folder, "ad_blacklist", ["user_name", "flag"])
+    return lines.ad_click_billing(table_stream(spark, folder, "ad_click_log"), blacklist, run_dir(spark, "ad_click_billing"))
+
+
 def service_feed_to_db(spark: SparkSession, folder: str) -> DataFrame:
     """Valid service lines appended to database table service_info."""
     out = run_dir(spark, "service_feed")
