@@ -19,6 +19,11 @@ def test_postings_counts(spark):
     assert not any(k[0] in (4, 5) for k in p)
 
 
+def test_postings_need_no_shuffle(spark):
+    plan = S.build_postings(corpus(spark))._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan
+
+
 def test_update_postings_equals_rebuild(spark):
     docs = corpus(spark)
     upserts = spark.createDataFrame([(3, "new text"), (6, "brand new")], "doc_id long, text string")
@@ -29,9 +34,10 @@ def test_update_postings_equals_rebuild(spark):
 
 
 def test_bm25_matches_brute_force(spark, tmp):
-    postings, lengths = S.write_index(corpus(spark), tmp + "/index")
-    terms = spark.createDataFrame([("data",), ("streams",)], "term string")
-    got = [(r.doc_id, round(r.score, 9)) for r in S.bm25_search(postings, terms, S.corpus_stats(lengths), 0, 10).collect()]
+    index = S.write_index(corpus(spark), tmp + "/index")
+    assert S.common_terms(index, 2) == ["data", "sql"]
+    got = [(r.doc_id, round(r.score, 9)) for r in S.bm25_search(index, ["data", "streams"], 0, 10).collect()]
+    assert S.bm25_search(index, ["data", "absent"]).count() == 0
     toks = {d: [t.lower() for t in __import__("re").findall(r"[^\W_]+", t or "")] for d, t in TEXTS.items()}
     toks[2] = ["data", "lakes", "and", "数", "据", "streams"]
     n = len(toks)

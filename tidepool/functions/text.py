@@ -89,8 +89,8 @@ def extract_pairs(pieces: ColumnOrName, keys: Iterable[str]) -> dict[str, Column
     return out
 
 
-# A token is one Han character, or a maximal run of other letters and digits.
-TOKEN_PATTERN = r"\p{IsHan}|[\p{L}\p{Nd}&&[^\p{IsHan}]]+"
+# A token is one Han character, or a maximal run of other letters and digits (a-z named first for speed).
+TOKEN_PATTERN = r"[a-zA-Z0-9[\p{L}\p{Nd}&&[^\p{IsHan}]]]++|\p{IsHan}"
 
 
 def tokens(col: ColumnOrName) -> Column:

@@ -7,6 +7,7 @@ are BM25 with ``k1 = 1.2`` and ``b = 0.75`` (Robertson and Zaragoza, 2009).
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Sequence
 
@@ -14,46 +15,48 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidepool.functions.text import tokens
-from tidepool.operators.relational import offset_rows
+from tidepool.operators.relational import offset_rows, top_k
 
 K1 = 1.2
 B = 0.75
 
 
-def build_postings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Per document and term the term frequency, plus the document's length in tokens."""
-    return postings_from_tokens(document_tokens(docs, id_col, text_col))
-
-
-def document_tokens(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc_id, doc_length, tokens`` per document; every document is kept, even without tokens."""
-    tok = docs.select(F.col(id_col).alias("doc_id"), tokens(F.col(text_col)).alias("tokens"))
-    return tok.select("doc_id", F.size("tokens").cast("long").alias("doc_length"), "tokens")
+# A term and its repeats in sorted tokens that are joined by line feeds.
+TERM_RUN = r"([^\n]++)(?:\n\1(?![^\n]))*+"
 
 
-def postings_from_tokens(doc_tokens: DataFrame) -> DataFrame:
-    """Postings from :func:`document_tokens`.
+def _term_rows(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``doc_id, term, tf, doc_length`` per document and distinct term, and a row without a term for each document.
 
-    All tokens of a document sit in one task, so the map-side partial count
-    already yields final frequencies and the shuffle moves only postings rows.
+    A document's tokens are sorted within its row, so equal ones are runs and nothing is
+    shuffled.  The outer generator matters: for an inner one Spark would test the number of
+    runs first, and tokenise every text again for it.
     """
-    return (doc_tokens.select("doc_id", "doc_length", F.explode("tokens").alias("term"))
-            .groupBy("doc_id", "term", "doc_length").agg(F.count(F.lit(1)).alias("tf"))
+    found = docs.select(F.col(id_col).alias("doc_id"), F.sort_array(tokens(F.col(text_col))).alias("tokens"))
+    runs = F.regexp_extract_all(F.array_join("tokens", "\n"), F.lit(TERM_RUN), 0)
+    rows = found.select("doc_id", F.size("tokens").cast("long").alias("doc_length"),
+                        F.explode_outer(F.concat(F.array(F.lit("")), runs)).alias("run"))
+    term = F.substring_index("run", "\n", 1)
+    repeats = F.expr("(octet_length(run) + 1) div (octet_length(term) + 1)")
+    return (rows.withColumn("term", F.when(F.col("run") != "", term)).withColumn("tf", F.coalesce(repeats, F.lit(0)))
             .select("doc_id", "term", "tf", "doc_length"))
 
 
-def write_index(docs: DataFrame, path: str, id_col: str = "doc_id", text_col: str = "text"
-                ) -> tuple[DataFrame, DataFrame]:
-    """Tokenise once, write ``postings`` and ``lengths`` under ``path`` and return both read back.
+def build_postings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Per document and term the term frequency, plus the document's length in tokens."""
+    return _term_rows(docs, id_col, text_col).where("term is not null")
+
+
+def write_index(docs: DataFrame, path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Tokenise once, write the postings under ``path`` and return them read back.
 
-    Searches then read the saved index instead of re-tokenising the corpus, and
-    the saved copy cuts the lineage back to the raw text.
+    Each document adds one row without a term, so that documents and their lengths can be
+    counted.  A term's rows lie together in one file, or in a few if there are very many, and
+    in order: a search for a few terms skips all other rows by the files' statistics.
     """
-    spark = docs.sparkSession
-    doc_tokens = document_tokens(docs, id_col, text_col)
-    doc_tokens.select("doc_id", "doc_length").write.parquet(f"{path}/lengths")
-    postings_from_tokens(doc_tokens).write.parquet(f"{path}/postings")
-    return spark.read.parquet(f"{path}/postings"), spark.read.parquet(f"{path}/lengths")
+    rows = _term_rows(docs, id_col, text_col).hint("rebalance", "term")
+    rows.sortWithinPartitions("term").write.parquet(path)
+    return docs.sparkSession.read.parquet(path)
 
 
 def update_postings(postings: DataFrame, upserts: DataFrame, deletes: DataFrame,
@@ -108,31 +111,31 @@ def search_by_example(docs: DataFrame, example: dict, order: str, rows: int = 10
     return docs.where(cond).orderBy(F.col(order).asc()).limit(rows)
 
 
-def corpus_stats(lengths: DataFrame) -> DataFrame:
-    """One row: ``n_docs`` and ``avgdl``, from per-document ``doc_length`` rows."""
-    return lengths.agg(F.count(F.lit(1)).alias("n_docs"), F.avg(F.col("doc_length").cast("double")).alias("avgdl"))
+def common_terms(index: DataFrame, k: int) -> list[str]:
+    """The ``k`` terms found in the most documents, ties by term."""
+    counts = index.where("term is not null").groupBy("term").agg(F.count(F.lit(1)).alias("n"))
+    return [r["term"] for r in top_k(counts, [F.col("n").desc(), F.col("term").asc()], k).collect()]
 
 
-def bm25_search(postings: DataFrame, terms: DataFrame, stats: DataFrame, start: int = 0, rows: int = 10) -> DataFrame:
+def bm25_search(index: DataFrame, terms: Sequence[str], start: int = 0, rows: int = 10) -> DataFrame:
     """Rank documents holding every query term by BM25; rows ``start+1 .. start+rows``.
 
-    ``terms`` has one column ``term`` (lower-cased tokens); ``stats`` is
-    :func:`corpus_stats`.  Returns ``position, doc_id, score`` ordered by score
-    descending, then doc_id.
+    ``index`` comes from :func:`write_index`; ``terms`` are lower-cased tokens.  Returns
+    ``position, doc_id, score`` ordered by score descending, then doc_id.  Only the rows of
+    the query's terms are read, and one count per term reaches the driver.
     """
-    q = terms.select("term").distinct()
-    n_terms = q.agg(F.count(F.lit(1))).scalar()
-    n_docs = stats.select("n_docs").scalar()
-    avgdl = stats.select("avgdl").scalar()
-    hits = postings.join(q, "term", "left_semi")
-    df_t = hits.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
-    idf = F.log(F.lit(1.0) + (n_docs - F.col("df") + 0.5) / (F.col("df") + 0.5))
-    tf = F.col("tf").cast("double")
-    norm = tf + F.lit(K1) * (F.lit(1 - B) + F.lit(B) * F.col("doc_length") / avgdl)
-    scored = (hits.join(df_t, "term")
-              .withColumn("_s", idf * tf * F.lit(K1 + 1) / norm)
-              .groupBy("doc_id").agg(F.sum("_s").alias("score"), F.count(F.lit(1)).alias("_m"))
-              .where(F.col("_m") == n_terms))
+    wanted = sorted(set(terms))
+    found = index.where(F.col("term").isin(wanted) | F.col("term").isNull())
+    counts = {r["term"]: r for r in found.groupBy("term").agg(F.count(F.lit(1)).alias("n"), F.avg("doc_length").alias("length")).collect()}
+    n_docs, mean_length = (counts[None]["n"], counts[None]["length"]) if None in counts else (0, None)
+    idf = F.lit(0.0)
+    for term in wanted:
+        n = counts[term]["n"] if term in counts else 0
+        idf = F.when(F.col("term") == term, math.log(1 + (n_docs - n + 0.5) / (n + 0.5))).otherwise(idf)
+    norm = F.col("tf") + K1 * (1 - B + B * F.col("doc_length") / F.lit(mean_length))
+    scored = (index.where(F.col("term").isin(wanted)).withColumn("part", idf * F.col("tf") * (K1 + 1) / norm)
+              .groupBy("doc_id").agg(F.sum("part").alias("score"), F.count(F.lit(1)).alias("n_terms"))
+              .where(F.col("n_terms") == len(wanted)))
     return offset_rows(scored.select("doc_id", "score"),
                        [F.col("score").desc(), F.col("doc_id").asc()], start, rows)
 

@@ -109,3 +109,40 @@ WITH f AS (SELECT user_name, bool_or(flag) AS flag FROM ad_blacklist GROUP BY us
 SELECT c.arrival_ts, c.line, string_split(c.line, ' ')[2] AS "user", f.flag
 FROM ad_click_log c LEFT JOIN f ON string_split(c.line, ' ')[2] = f.user_name
 """
+
+
+def also_clicked(lines: DataFrame, n: int = 10, min_shared: int = 2) -> DataFrame:
+    """For each product the ``n`` products whose users are most alike, by users of both over users of either.
+
+    Pairs of products come from users who clicked both, so products without common users
+    never meet; they are counted where they arise, before anything is shuffled.  Products and
+    users that cannot reach ``min_shared`` are left out first.
+    """
+    clicks = (lines.select(field("line", 0).alias("user"), field("line", 1).alias("product"))
+              .where("user != '' and product != ''").distinct())
+    users = clicks.groupBy("product").agg(F.count(F.lit(1)).alias("users")).where(F.col("users") >= min_shared)
+    known = clicks.join(users, "product")
+    pairs = (known.join(known.toDF("other_product", "user", "other_users"), "user").where("product < other_product")
+             .groupBy("product", "other_product", "users", "other_users").agg(F.count(F.lit(1)).alias("shared_users"))
+             .where(F.col("shared_users") >= min_shared)
+             .withColumn("similarity", F.col("shared_users") / (F.col("users") + F.col("other_users") - F.col("shared_users"))))
+    sides = F.inline(F.array(F.struct("product", "other_product"), F.struct(F.col("other_product").alias("product"), F.col("product").alias("other_product"))))
+    both = pairs.select(sides, "shared_users", "similarity")
+    return (top_n_per_group(both, ["product"], [F.col("similarity").desc(), F.col("other_product").asc()], n, "rank")
+            .select("product", "rank", "other_product", "shared_users", "similarity"))
+
+
+def also_clicked_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Up to ten recommendations for every product of the shop."""
+    return also_clicked(read_table(spark, folder, "click_log", ["line"]))
+
+
+ALSO_CLICKED_PRODUCTS_SQL = """
+WITH c AS (SELECT DISTINCT string_split(line, ' ')[1] AS u, string_split(line, ' ')[2] AS p FROM click_log
+           WHERE coalesce(string_split(line, ' ')[1], '') <> '' AND coalesce(string_split(line, ' ')[2], '') <> ''),
+n AS (SELECT p, count(*) AS n FROM c GROUP BY p),
+s AS (SELECT a.p, b.p AS q, count(*) AS shared FROM c a JOIN c b ON a.u = b.u AND a.p <> b.p GROUP BY ALL HAVING count(*) >= 2),
+j AS (SELECT s.p, q, shared, shared / (x.n + y.n - shared) AS similarity FROM s JOIN n x ON x.p = s.p JOIN n y ON y.p = q)
+SELECT * FROM (SELECT p AS product, CAST(row_number() OVER (PARTITION BY p ORDER BY similarity DESC, q) AS INTEGER) AS rank,
+                      q AS other_product, shared AS shared_users, similarity FROM j) WHERE rank <= 10
+"""

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.operators import search as S
-from tidepool.operators.relational import top_k
 from tidepool.session import run_dir
 from tidepool.sources.files import read_table
 
@@ -27,12 +26,6 @@ def url_search(spark: SparkSession, folder: str, term: str = "com", id_pattern:
                              "page_id", rows).select("page_id", "url", "total_hits")
 
 
-def most_common_terms(postings: DataFrame, k: int = 2) -> DataFrame:
-    """The ``k`` terms found in the most documents, ties by term."""
-    dfs = postings.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
-    return top_k(dfs, [F.col("df").desc(), F.col("term").asc()], k).select("term")
-
-
 def ranked_search(spark: SparkSession, folder: str, start: int = 10, rows: int = 10, n_terms: int = 2,
                   index_dir: str | None = None) -> DataFrame:
     """BM25 page of documents holding the corpus's two most common terms, 0-based offset.
@@ -40,9 +33,8 @@ def ranked_search(spark: SparkSession, folder: str, start: int = 10, rows: int =
     The corpus is indexed once into ``index_dir``; the search reads the index.
     """
     docs = read_table(spark, folder, "documents", ["doc_id", "text"])
-    postings, lengths = S.write_index(docs, index_dir or run_dir(spark, "search_index"))
-    terms = most_common_terms(postings, n_terms)
-    return S.bm25_search(postings, terms, S.corpus_stats(lengths), start, rows).select("position", "doc_id", "score")
+    index = S.write_index(docs, index_dir or run_dir(spark, "search_index"))
+    return S.bm25_search(index, S.common_terms(index, n_terms), start, rows).select("position", "doc_id", "score")
 
 
 def highlight_parts(spark: SparkSession, folder: str, terms: tuple[str, ...] = ("green", "red")) -> DataFrame:
