@@ -1,4 +1,5 @@
-from tidepool.plans.sql_jobs import load_news_table
+from tidepool.functions.registry import register_functions
+from tidepool.plans.sql_jobs import load_news_table, table_lifecycle
 
 
 def test_text_files_replace_the_table(spark, tmp):
@@ -7,3 +8,22 @@ def test_text_files_replace_the_table(spark, tmp):
     load_news_table(spark, f"{tmp}/lines", "loaded_news")
     found = sorted((tuple(r) for r in load_news_table(spark, f"{tmp}/lines", "loaded_news").collect()), key=str)
     assert found == [(5, "north", "", 7, None, "view", "news"), (None, "south", None, None, None, None, None)]
+
+
+def test_registered_functions_by_name(spark):
+    register_functions(spark)
+    row = spark.sql("""SELECT remove_quotes('a"b'), change_case('aB', 'upper'), change_case('aB', 'lower'), change_case('aB', 'x'),
+                              total_letters_of('a b'), total_letters_of(NULL), year_on_year_pct(150, 100), year_on_year_pct(5, 0)""").first()
+    assert tuple(row) == ("ab", "AB", "ab", "aB", 3, 0, 50.0, 0.0)
+    # Made-up product content.
+    products = spark.sql("""SELECT p.* FROM VALUES ('{"p_id":"1","p_name":"pen"}') AS t(c), LATERAL product_rows(t.c) p""")
+    assert [tuple(r) for r in products.collect()] == [("1", "pen", None)]
+
+
+def test_table_lifecycle_steps(spark, data_dir):
+    steps = [tuple(r) for r in table_lifecycle(spark, f"{data_dir}/sf0.001", "lifecycle_test").collect()]
+    n = spark.read.parquet(f"{data_dir}/sf0.001/exam_scores.parquet").count()
+    found = {step: result for step, _, result in steps if step != "describe"}
+    assert found == {"create_if_absent": "True", "create_if_absent_again": "False", "rows_after_insert": str(n), "exists": "True",
+                     "list_tables": "exam_scores_copy", "database_listed": "True", "exists_after_drop": "False", "database_after_drop": "False"}
+    assert ("describe", "student_name", "string") in steps

@@ -2,6 +2,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from tidepool.plans.capture import latest_capture_records
 from tidepool.plans.logs import parse_clicks, product_click_counts, rank_products
 from tidepool.sources import jdbc
 from tidepool.functions.capture import decode_capture
@@ -57,7 +58,12 @@ def test_snapshot_history_fixture(spark, tmp):
     # Made-up search lines: batch one holds a and b, batch two holds a.
     rows = [(T0, "u a 1"), (T0, "u b 1"), (T0 + dt.timedelta(seconds=5), "u a 1")]
     df = spark.createDataFrame(rows, CLICK_SCHEMA).select("arrival_ts", F.split("line", " ")[1].alias("word"))
-    got = sorted((r.batch_start, r.word, r.n) for r in counts.count_snapshots(df, "arrival_ts", "word", 5, "n").collect())
+    url = jdbc.derby_url(f"{tmp}/db")
+    for _ in range(2):  # the second run replaces the first one's rows
+        counts.save_count_changes(counts.count_changes(df, "arrival_ts", "word", 5, "n"), url, "history")
+    saved = jdbc.read_jdbc(spark, url, "history", "batch_id")
+    assert saved.count() == 3
+    got = sorted((r.batch_start, r.word, r.n) for r in counts.count_snapshots(saved, "word", 5, "n").collect())
     later = T0 + dt.timedelta(seconds=5)
     assert got == [(T0, "a", 1), (T0, "b", 1), (later, "a", 2), (later, "b", 1)]
 
@@ -159,3 +165,36 @@ def test_billing_does_not_depend_on_batches(spark, tmp):
     listed = spark.createDataFrame([("bad", True), ("bad", True), ("ann", False)], "user_name string, flag boolean")
     stream = spark.readStream.schema(CLICK_SCHEMA).option("maxFilesPerTrigger", 1).parquet(f"{tmp}/src")
     assert rows_of(lines.ad_click_billing(stream, listed, f"{tmp}/out")) == [(T0.date(), "ad1", 1, 0), ((T0 + day).date(), "ad1", 2, 1)]
+
+
+def test_site_indicators_do_not_depend_on_batches(spark, tmp):
+    # Made-up actions: a second view in a later file turns a bounce into a visit; null and empty users are no visitors.
+    second = dt.timedelta(seconds=1)
+    parts = [["1 n c 7 u1 view s", "1 n c 7 u2 view s", "1 n c 7 null view s"], ["1 n c 8 u1 view s", "1 n c x u3 view s", "1 n c  u4 register s", "1 n c 7  view s"]]
+    write_part(spark, f"{tmp}/src", [(T0 + second, line) for line in parts[0]])
+    stream = spark.readStream.schema(CLICK_SCHEMA).option("maxFilesPerTrigger", 1).parquet(f"{tmp}/src")
+    windows.start_site_indicators(stream, f"{tmp}/out")
+    assert rows_of(windows.read_site_indicators(spark, f"{tmp}/out"))[0][2:] == (3, 2, 2, 0)
+    write_part(spark, f"{tmp}/src", [(T0 + second, line) for line in parts[1]])
+    windows.start_site_indicators(stream, f"{tmp}/out")
+    assert rows_of(windows.read_site_indicators(spark, f"{tmp}/out")) == [(T0, T0 + 10 * second, 5, 2, 1, 1)]
+
+
+def test_preview_keeps_the_first_rows_of_each_batch(spark, tmp):
+    for start in (0, 500):
+        write_part(spark, f"{tmp}/src", click_rows(start, 5))
+    stream = spark.readStream.schema(CLICK_SCHEMA).option("maxFilesPerTrigger", 1).parquet(f"{tmp}/src")
+    shown = lines.preview_stream(stream, f"{tmp}/out", n=2)
+    assert rows_of(shown.groupBy("batch_id").count()) == [(0, 2), (1, 2)]
+    assert shown.select("arrival_ts", "line").exceptAll(spark.read.parquet(f"{tmp}/src")).count() == 0
+
+
+def test_probe_job_fills_both_sinks(spark, data_dir, tmp):
+    topic = spark.read.parquet(f"{data_dir}/sf0.001/capture_messages.parquet")
+    topic.repartition(3).write.parquet(f"{tmp}/topic")
+    stream = spark.readStream.schema(topic.schema).option("maxFilesPerTrigger", 1).parquet(f"{tmp}/topic")
+    records, numbers = capture.capture_dual_sink(stream, jdbc.derby_url(f"{tmp}/db"), f"{tmp}/out")
+    once, _ = decode_capture(topic.dropDuplicates(["kafka_partition", "kafka_offset"]))
+    assert rows_of(numbers) == rows_of(once.where("imsi is not null").groupBy("imsi").count())
+    winners = latest_capture_records(once).select(*records.columns)
+    assert records.count() == winners.count() and records.exceptAll(winners).count() == 0

@@ -112,6 +112,19 @@ def stream_preview(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def word_count_snapshots(spark: SparkSession, folder: str) -> DataFrame:
-    """Running word counts as they stood after every 5 s arrival interval of the search log."""
+    """Running word counts as they stood after every 5 s arrival interval of the search log.
+
+    Database table wordcount keeps the counts that each interval changed; the whole history,
+    which grows with intervals times words, is made from it on reading.
+    """
+    url = jdbc.database_url(spark, run_dir(spark, "word_count_snapshots"))
     words = parse_searches(read_table(spark, folder, "search_log", ["arrival_ts", "line"]))
-    return counts.count_snapshots(words, "arrival_ts", "word", 5, "word_count")
+    counts.save_count_changes(counts.count_changes(words, "arrival_ts", "word", 5, "word_count"), url, "wordcount", "word VARCHAR(4000)")
+    return counts.count_snapshots(jdbc.read_jdbc(spark, url, "wordcount", "batch_id"), "word", 5, "word_count")
+
+
+def news_site_indicators(spark: SparkSession, folder: str) -> DataFrame:
+    """Page views, visitors, bounces and registrations of the news site for every 10 s."""
+    out = run_dir(spark, "site_indicators")
+    windows.start_site_indicators(table_stream(spark, folder, "news_log"), out)
+    return windows.read_site_indicators(spark, out)

@@ -20,7 +20,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tidepool.functions.text import field
 from tidepool.operators.relational import top_n_per_group
 from tidepool.plans.logs import parse_clicks, parse_searches
-from tidepool.streaming.runner import batch_folder_writer, read_batches, run_stream
+from tidepool.plans.news import present
+from tidepool.streaming.runner import batch_folder_writer, latest_per_key, read_batches, run_stream
 
 
 def start_pane_counts(stream: DataFrame, out: str, keys: Sequence[str], pane_seconds: int,
@@ -92,6 +93,47 @@ def page_view_counts(stream_lines: DataFrame, out: str, size: int = 10, **run) -
     return read_window_counts(stream_lines.sparkSession, out, "page_id bigint", "pv", size)
 
 
+def parse_site_actions(lines: DataFrame) -> DataFrame:
+    """Page views and registrations of the news log: arrival_ts, action, and the visitor of a view."""
+    page = field("line", 3)
+    viewed = (field("line", 5) == "view") & page.rlike(r"^-?[0-9]+$") & page.try_cast("long").isNotNull()
+    action = F.when(viewed, "view").when(field("line", 5) == "register", "register")
+    return (lines.select("arrival_ts", action.alias("action"), F.when(viewed, present("line", 4)).alias("visitor"))
+            .where("action is not null"))
+
+
+def start_site_indicators(lines: DataFrame, out: str, size: int = 10, **run) -> StreamingQuery:
+    """Keep the news site's indicators per window up to date; returns the query.
+
+    A batch adds its counts per visitor to those of earlier batches, then writes the
+    indicators of the windows that it touched.  Only files with such windows are read again.
+    """
+    def update(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        path = f"{out}/visitors/batch_id={batch_id}"
+        start = (F.floor(F.unix_micros("arrival_ts") / F.lit(size * 1_000_000)) * size).cast("long").alias("start")
+        batch.groupBy(start, "action", "visitor").agg(F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(path)
+        touched = spark.read.parquet(path).select("start").distinct()
+        first, last = touched.agg(F.min("start"), F.max("start")).first()
+        counts = (read_batches(spark, f"{out}/visitors").where(F.col("start").between(first, last)).join(touched, "start", "left_semi")
+                  .groupBy("start", "action", "visitor").agg(F.sum("n").alias("n")))
+        view, known = F.col("action") == "view", F.col("visitor").isNotNull()
+        (counts.groupBy("start").agg(F.sum(F.when(view, F.col("n")).otherwise(0)).alias("page_views"), F.count_if(known).alias("visitors"),
+                                     F.count_if(known & (F.col("n") == 1)).alias("bounces"),
+                                     F.sum(F.when(view, 0).otherwise(F.col("n"))).alias("registrations"))
+         .write.mode("overwrite").parquet(f"{out}/indicators/batch_id={batch_id}"))
+
+    return run_stream(parse_site_actions(lines), f"{out}/_checkpoint", update, **run)
+
+
+def read_site_indicators(spark: SparkSession, out: str, size: int = 10) -> DataFrame:
+    """Page views, visitors, visitors with one view, and registrations of each window so far."""
+    schema = "start bigint, page_views bigint, visitors bigint, bounces bigint, registrations bigint"
+    current = latest_per_key(read_batches(spark, f"{out}/indicators", schema), ["start"])
+    return current.select(F.timestamp_seconds("start").alias("window_start"), F.timestamp_seconds(F.col("start") + size).alias("window_end"),
+                          "page_views", "visitors", "bounces", "registrations")
+
+
 def word_count_per_batch(stream_lines: DataFrame, out: str, size: int = 4, **run) -> DataFrame:
     """Searched words counted within each arrival-time batch interval; nothing carries over."""
     start_pane_counts(parse_searches(stream_lines), out, ["word"], size, **run)
@@ -144,6 +186,18 @@ SELECT make_timestamp(epoch_us(arrival_ts) // 10000000 * 10000000) AS window_sta
 FROM v WHERE regexp_matches(page, '^-?[0-9]+$') GROUP BY ALL
 """
 
+NEWS_SITE_INDICATORS_SQL = """
+WITH f AS (SELECT epoch_us(arrival_ts) // 10000000 * 10000000 AS w, string_split(line, ' ') AS p FROM news_log),
+a AS (SELECT w, CASE WHEN p[6] = 'register' THEN 'register'
+                     WHEN p[6] = 'view' AND regexp_matches(p[4], '^-?[0-9]+$') AND TRY_CAST(p[4] AS BIGINT) IS NOT NULL THEN 'view' END AS action,
+             CASE WHEN p[5] NOT IN ('', 'null') THEN p[5] END AS visitor FROM f),
+v AS (SELECT w, visitor, count(*) AS n FROM a WHERE action = 'view' AND visitor IS NOT NULL GROUP BY ALL)
+SELECT make_timestamp(w) AS window_start, make_timestamp(w + 10000000) AS window_end, count(*) FILTER (action = 'view') AS page_views,
+       (SELECT count(*) FROM v WHERE v.w = a.w) AS visitors, (SELECT count(*) FROM v WHERE v.w = a.w AND n = 1) AS bounces,
+       count(*) FILTER (action = 'register') AS registrations
+FROM a WHERE action IS NOT NULL GROUP BY w
+"""
+
 WORD_COUNT_PER_BATCH_SQL = f"""
 SELECT make_timestamp(epoch_us(arrival_ts) // 4000000 * 4000000) AS batch_start, word, count(*) AS word_count
 FROM ({_SEARCHES_SQL}) GROUP BY ALL
