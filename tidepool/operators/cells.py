@@ -203,12 +203,11 @@ def row_count(cells: DataFrame, out: str = "row_count") -> DataFrame:
     return cells.groupBy(*group).agg(F.count_distinct("row_key").alias(out))
 
 
-def write_sorted_cells(cells: DataFrame, path: str, partitions: int | None = None) -> None:
+def write_sorted_cells(cells: DataFrame, path: str) -> None:
     """Replace ``path`` with cell files range-partitioned and sorted by row key, family, qualifier.
 
     Sorted files let later key-range scans skip row groups by their statistics.
     """
-    n = partitions or cells.sparkSession.sparkContext.defaultParallelism
-    (cells.repartitionByRange(n, "row_key")
+    (cells.repartitionByRange("row_key")
      .sortWithinPartitions("row_key", "family", "qualifier", "version")
      .write.mode("overwrite").parquet(path))

@@ -75,19 +75,11 @@ def require_arity(df: DataFrame, col: str, n: int, sep: str) -> tuple[DataFrame,
     return valid, rejected
 
 
-def inner_join(left: DataFrame, right: DataFrame, on: str | Column | list) -> DataFrame:
-    return left.join(right, on, "inner")
-
-
 def semi_join(left: DataFrame, right: DataFrame, on: str | Column | list) -> DataFrame:
     """Rows of ``left`` whose key occurs in ``right``; never repeats a left row."""
     return left.join(right, on, "left_semi")
 
 
-def left_join(left: DataFrame, right: DataFrame, on: str | Column | list) -> DataFrame:
-    return left.join(right, on, "left")
-
-
 def flag_per_key(listing: DataFrame, key: str, flag: str) -> DataFrame:
     """One row per listed key: true if any entry is true, else false if any is false, else null."""
     return listing.groupBy(key).agg(F.max(F.col(flag)).alias(flag))
