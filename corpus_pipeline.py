@@ -29,12 +29,13 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Order the documents so that every stretch holds all sources in their target weights."""
-    return source_mixing.mixed(docs)
+    return source_mixing.mixed(docs, place="mix_place")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Pack the documents' tokens into sequences of at most 2048."""
-    return pattern_packing.pack(pattern_packing.token_pieces(docs, read_tokenizer()))
+    """Pack the documents' tokens into sequences of at most 2048, which follow the mix of sources."""
+    pieces = pattern_packing.token_pieces(docs, read_tokenizer(), place="mix_place")
+    return pattern_packing.pack_in_order(pieces, "mix_place")
 
 
 STAGES = [

@@ -241,3 +241,15 @@ def test_packed_sequences_hold_the_texts(docs, texts):
         found[r.doc_id] += sequences[r.sequence_id][r.offset:r.offset + r.length]
     assert found == {i: plain.encode(t or "", add_special_tokens=False).ids + [0] for i, t in texts.items()}
     assert max(map(len, sequences.values())) <= 256
+
+
+def test_sequences_follow_the_mix(spark):
+    """One source of long documents goes on when the short ones have ended."""
+    rng = random.Random(4)
+    sources = ["long" if i % 2 or i >= 4000 else "short" for i in range(8000)]
+    pieces = [(i, 0, rng.randint(900, 1100) if s == "long" else rng.randint(90, 110), 1000 * i) for i, s in enumerate(sources)]
+    df = spark.createDataFrame(pieces, "doc_id long, piece int, length long, place long").repartition(3)
+    packed = pattern_packing.pack_in_order(df, "place", stretch=1_000_000).orderBy("sequence_id").collect()
+    assert len(packed) == 8000 and [r.doc_id // 1000 for r in packed] == sorted(r.doc_id // 1000 for r in packed)
+    for at in range(0, 4000, 500):
+        assert 0.4 < np.mean([sources[r.doc_id] == "short" for r in packed[at:at + 500]]) < 0.6

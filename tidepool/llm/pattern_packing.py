@@ -11,6 +11,9 @@ then carried out on any number of pieces:
 2. The fractional pattern counts are rounded up as far as the supply of pieces goes,
    and the plan is repeated on what is left; the last few pieces are placed by best fit.
 3. Each piece finds its sequence from its rank among the pieces of its length.
+
+Where the order of the documents matters, as in a mix of sources, each stretch of them is
+packed by itself, so that the sequences follow that order.
 """
 
 from __future__ import annotations
@@ -21,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidepool.llm.tables import documents, in_batches, stored, total_before
@@ -29,6 +32,8 @@ from tidepool.llm.tokens import encoder, read_tokenizer
 
 SEQUENCE_TOKENS = 2048
 END_ID = 0
+#: Characters of documents that are packed together where their order matters: some 2000 sequences.
+STRETCH_CHARS = 1 << 24
 _ROUNDS = 40
 _STEP = 0.25
 
@@ -127,11 +132,12 @@ def _best_fit_many(left: dict[int, int], size: int) -> Patterns:
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, size: int = SEQUENCE_TOKENS, end: int = END_ID,
-                 with_ids: bool = False) -> DataFrame:
+                 with_ids: bool = False, place: str | None = None) -> DataFrame:
     """Encode whole texts and cut those of more than ``size`` tokens.
 
     Gives doc_id, piece, start (ids of the document before the piece), length,
-    ids_crc32 and, on request, ids as 2-byte little-endian numbers.  A null or empty
+    ids_crc32 and, on request, ids as 2-byte little-endian numbers.  ``place`` names a
+    column of whole numbers that each piece takes from its document.  A null or empty
     text is the end id alone; other columns of ``docs`` are not read.
     """
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -153,10 +159,13 @@ def token_pieces(docs: DataFrame, tokenizer: str, size: int = SEQUENCE_TOKENS, e
                 }
                 if with_ids:
                     columns["ids"] = pa.array([part.ids[a:b].tobytes() for a, b in zip(at, to)], pa.binary())
+                if place:
+                    columns[place] = batch[place].take(pa.array(row + part.first))
                 yield pa.RecordBatch.from_pydict(columns)
 
     schema = "doc_id long, piece int, start long, length long, ids_crc32 long" + ", ids binary" * with_ids
-    return in_batches(docs.select(F.col("doc_id").cast("long"), "text"), pieces, schema)
+    places = [F.col(place).cast("long")] if place else []
+    return in_batches(docs.select(F.col("doc_id").cast("long"), "text", *places), pieces, schema + (f", `{place}` long" if place else ""))
 
 
 def pack(pieces: DataFrame, size: int = SEQUENCE_TOKENS) -> DataFrame:
@@ -198,6 +207,67 @@ def pack(pieces: DataFrame, size: int = SEQUENCE_TOKENS) -> DataFrame:
                       f"{schema}, sequence_id long, offset long")
 
 
+def _in_sequences(lengths: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sequence and offset of each piece, with the sequences in a fixed random order.
+
+    So any run of sequences is a fair sample of the pieces, whatever their lengths.
+    """
+    plan = plan_patterns(Counter(lengths.tolist()), size)
+    number = np.random.default_rng(0).permutation(sum(plan.values()))
+    slots, slot_lengths, first = [], [], 0
+    for pattern, times in sorted(plan.items()):
+        for length, n in pattern:
+            slots.append(np.repeat(number[first:first + times], n))
+            slot_lengths.append(np.full(times * n, length))
+        first += times
+    slots, slot_lengths = np.concatenate(slots), np.concatenate(slot_lengths)
+    sequence = np.empty(len(lengths), dtype=np.int64)
+    sequence[np.argsort(lengths, kind="stable")] = slots[np.lexsort((slots, slot_lengths))]
+    order = np.argsort(sequence, kind="stable")
+    before = np.cumsum(lengths[order]) - lengths[order]
+    starts = before[np.searchsorted(sequence[order], sequence[order])]
+    offset = np.empty(len(lengths), dtype=np.int64)
+    offset[order] = before - starts
+    return sequence, offset
+
+
+def pack_in_order(pieces: DataFrame, place: str, size: int = SEQUENCE_TOKENS, stretch: int = STRETCH_CHARS) -> DataFrame:
+    """Like ``pack``, but the sequences follow the pieces' ``place``, a whole number that is not null.
+
+    Pieces are packed with those of the same ``stretch`` of places, which must fit a
+    task's memory.  Each stretch may take one sequence more than it would as part of a larger one.
+    """
+    def packed(held: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(held)
+        sequence, offset = _in_sequences(rows["length"].to_numpy(), size)
+        rows = rows.append_column("nth", pa.array(sequence)).append_column("offset", pa.array(offset))
+        yield from rows.take(pa.array(np.lexsort((offset, sequence)))).combine_chunks().to_batches()
+
+    def pack_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+        for batch in batches:
+            own = batch["stretch"].to_numpy()
+            bounds = [0, *(np.flatnonzero(np.diff(own)) + 1).tolist(), len(own)]
+            for a, b in zip(bounds[:-1], bounds[1:]):
+                if a < b and held and held[0]["stretch"][0].as_py() != own[a]:
+                    yield from packed(held)
+                    held = []
+                if a < b:
+                    held.append(batch.slice(a, b - a))
+        if held:
+            yield from packed(held)
+
+    dealt = (pieces.withColumn("stretch", F.expr(f"`{place}` div {stretch}")).repartition("stretch")
+             .sortWithinPartitions("stretch", place, "doc_id", "piece").drop(place))
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in dealt.schema)
+    rows = stored(in_batches(dealt, pack_stretches, f"{schema}, nth long, offset long"), "stretches")
+    earlier = Window.orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
+    first = (rows.groupBy("stretch").agg((F.max("nth") + 1).alias("n"))
+             .select("stretch", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("first")))
+    columns = [c for c in pieces.columns if c != place]
+    return rows.join(F.broadcast(first), "stretch").select(*columns, (F.col("first") + F.col("nth")).alias("sequence_id"), "offset")
+
+
 def fill_sequences(packed: DataFrame) -> DataFrame:
     """The packed sequences themselves: sequence_id and ids, from pieces that carry their ids.
 

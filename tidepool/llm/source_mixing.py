@@ -83,13 +83,17 @@ def mix_places(docs: DataFrame, weights: dict[str, float] | None = None, block_c
     return blocks.join(F.broadcast(period), ["source", "nth"]).select("doc_id", "source", "block", slot.alias("slot"), "start")
 
 
-def mixed(docs: DataFrame, weights: dict[str, float] | None = None) -> DataFrame:
-    """All documents with their columns, in the order of the mix: files and rows follow it."""
-    places = mix_places(docs, weights).select(F.col("doc_id").alias("_id"), F.col("source").alias("_source"), "slot", "start")
-    places = places.toDF("_id", "_source", "_slot", "_start")
+def mixed(docs: DataFrame, weights: dict[str, float] | None = None, place: str | None = None) -> DataFrame:
+    """All documents with their columns, in the order of the mix: files and rows follow it.
+
+    ``place`` names a further column for where each document starts in the mix, in
+    characters, for steps that have to keep the order.
+    """
+    places = mix_places(docs, weights).select("doc_id", "source", "slot", "start").toDF("_id", "_source", "_slot", "_start")
     own = [F.col("doc_id").eqNullSafe(F.col("_id")), F.coalesce(F.col("source").cast("string"), F.lit("")) == F.col("_source")]
+    added = [F.expr(f"_slot * {BLOCK_CHARS} + _start % {BLOCK_CHARS}").alias(place)] if place else []
     return (docs.join(places, own).repartitionByRange("_slot", "_start").sortWithinPartitions("_slot", "_start")
-            .select(*(docs[c] for c in docs.columns)))
+            .select(*(docs[c] for c in docs.columns), *added))
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
