@@ -34,7 +34,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Pack the documents' tokens into sequences of at most 2048, which follow the mix of sources."""
-    pieces = pattern_packing.token_pieces(docs, read_tokenizer(), place="mix_place")
+    pieces = pattern_packing.token_pieces(docs, read_tokenizer(), with_ids=True, place="mix_place")
     return pattern_packing.pack_in_order(pieces, "mix_place")
 
 

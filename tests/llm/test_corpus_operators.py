@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from tidepool.llm import (bottom_k, credential_links, divergence_rules, hilbert_shards, language_id, ngram_join,
                           pattern_packing, pseudonyms, source_mixing, wavelet_shards)
 from tidepool.llm.tables import in_order, total_before
@@ -243,6 +244,18 @@ def test_packed_sequences_hold_the_texts(docs, texts):
     assert max(map(len, sequences.values())) <= 256
 
 
+def test_pipeline_sequences_hold_the_texts(spark, docs, texts, tmp):
+    mixed = corpus_pipeline.mix_sources(spark, docs, tmp)
+    packed = corpus_pipeline.pack_sequences(spark, mixed, tmp).cache()
+    plain, found = Tokenizer.from_str(read_tokenizer()), {i: [] for i in texts}
+    for r in packed.orderBy("doc_id", "piece").collect():
+        found[r.doc_id] += np.frombuffer(r.ids, "<u2").tolist()
+    assert found == {i: plain.encode(t or "", add_special_tokens=False).ids + [0] for i, t in texts.items()}
+    places = packed.orderBy("sequence_id", "offset").collect()
+    assert all(b.offset == (a.offset + a.length if a.sequence_id == b.sequence_id else 0) and b.sequence_id - a.sequence_id in (0, 1)
+               for a, b in zip(places, places[1:])) and max(r.offset + r.length for r in places) <= 2048
+
+
 def test_sequences_follow_the_mix(spark):
     """One source of long documents goes on when the short ones have ended."""
     rng = random.Random(4)
