@@ -175,6 +175,10 @@ def test_weak_parts_count_only_together():
     assert kinds(f"user = alice{' ' * 500}{word}") == []
     assert kinds("host: db.example.com password: hunter2hunter2") == ["endpoint", "assign"]
     assert kinds("token=abc AKIA" + "A" * 12 + " " + "0f" * 16) == ["access", "hex"]
+    secret = "aB3dE5gH7jK9/mN1pQ3rS5tU7vW9xY1zA3bC5dE7f"
+    assert kinds(f"aws_access_key_id = AKIA{'B2' * 8}\naws_secret_access_key = {secret}") == ["identifier", "access", "word"]
+    assert kinds(f"AKIA{'B2' * 8} {secret}") == ["access", "word"]
+    assert kinds(f"DB_USER=alice\nDB_HOST=db.example.com\nkey is {word}") == ["identifier", "endpoint", "word"]
 
 
 def test_hilbert_neighbours_touch():

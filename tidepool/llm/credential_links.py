@@ -33,8 +33,8 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{32,}")
 KINDS = ("assign", "access", "hex", "identifier", "endpoint", "word")
 
-_IDENTIFIER = re.compile(r"""(?i:\b(?:user(?:name)?|login|account|client_?id|access_?key_?id))["']?\x20*[:=]\x20*["']?([\w.@+-]{3,})""", re.ASCII)
-_ENDPOINT = re.compile(r"""\b[a-z][a-z0-9+]{1,15}://[^\s"'<>]{4,}|(?i:\b(?:host|server|endpoint))["']?\x20*[:=]\x20*["']?[\w.-]{3,}(?::\d{2,5})?""", re.ASCII)
+_IDENTIFIER = re.compile(r"""(?i:(?<![A-Za-z0-9])(?:user(?:name)?|login|account|client_?id|access_?key_?id))["']?\x20*[:=]\x20*["']?([\w.@+-]{3,})""", re.ASCII)
+_ENDPOINT = re.compile(r"""(?<![A-Za-z0-9])[a-z][a-z0-9+]{1,15}://[^\s"'<>]{4,}|(?i:(?<![A-Za-z0-9])(?:host|server|endpoint))["']?\x20*[:=]\x20*["']?[\w.-]{3,}(?::\d{2,5})?""", re.ASCII)
 _WORD = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[a-z0-9+/_=-]*[A-Z])(?=[A-Z0-9+/_=-]*[a-z])[A-Za-z0-9+/_=-]{16,}(?![A-Za-z0-9+/_=-])")
 
 
@@ -77,15 +77,16 @@ class _Near:
 def linked_parts(text: str, plain: list[Span]) -> list[Span]:
     """Weak candidates whose complement lies within the scope, in order.
 
-    A random-looking word needs an identifier or an endpoint nearby.  An identifier or
+    A random-looking word needs an identifier, an access key or an endpoint nearby.  An identifier or
     an endpoint needs a secret nearby: a plain one, or a word that has the other part.
     """
     names = [Span(m.start(), 3, m.end()) for m in _IDENTIFIER.finditer(text)] if "=" in text or ":" in text else []
     places = [Span(m.start(), 4, m.end()) for m in _ENDPOINT.finditer(text)] if "=" in text or ":" in text else []
-    if not names and not places:
+    keys = [s for s in plain if KINDS[s.kind] == "access"]
+    if not names and not places and not keys:
         return []
     taken = _Near(plain)
-    near_name, near_place = _Near(names), _Near(places)
+    near_name, near_place = _Near([*names, *keys]), _Near(places)
     words = [s for m in _WORD.finditer(text) if _is_random(m[0]) and (near_name(s := Span(m.start(), 5, m.end())) or near_place(s))]
     near_word = _Near(words)
     return sorted([*words, *(s for s in [*names, *places] if taken(s) or near_word(s))])
