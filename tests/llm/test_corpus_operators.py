@@ -123,6 +123,30 @@ def test_pseudonyms_keep_format_and_links():
     assert pseudonyms.replace_personal("version 3.1 of 2024, 99.999 and 2024-02-30", "k")[1] == 0
 
 
+@pytest.mark.parametrize("number", ["+49 30 1234567", "030 1234567", "+33 1 23 45 67 89", "01 23 45 67 89", "91 123 45 67", "+34 91 123 45 67",
+                                    "+45 12 34 56 78", "+49 (0)30 1234567", "0170/1234567", "044 123 45 67", "(030) 1234567", "0123456789"])
+def test_european_phone_numbers(number):
+    """Made-up numbers, replaced as a whole, with their country code and format."""
+    new, n = pseudonyms.replace_personal(f"Call {number}, or on 2024-02-29.", "k")
+    new = new[5:5 + len(number)]
+    assert n == 2 and re.sub(r"\d", "0", new) == re.sub(r"\d", "0", number) and new != number
+    assert number[0] != "+" or new.split(" ")[0] == number.split(" ")[0]
+    assert pseudonyms.replace_personal(f"{number} 29.02.2024", "k")[0].startswith(new)
+
+
+def test_bank_accounts_in_groups_stay_linked():
+    # Made-up texts around sample account numbers.
+    for number in ("DE89 3704 0044 0532 0130 00", "BE68 5390 0754 7034", "GB82 WEST 1234 5698 7654 32"):
+        bare = pseudonyms.replace_personal(number.replace(" ", ""), "k")[0]
+        new, n = pseudonyms.replace_personal(f"{number} EUR and {number} DE89 3704 0044 0532 0130 00", "k")
+        assert n == 3 and new[:len(number)].replace(" ", "") == bare and new[len(number):].startswith(" EUR and ")
+
+
+def test_other_numbers_stay():
+    text = "from 1999-2000, 10 20 30, 3.14159265, 0.12345678, 1 000 and 12:30 to 14:45 on page 12-15"
+    assert pseudonyms.replace_personal(text, "k") == (text, 0)
+
+
 @pytest.mark.parametrize("size", [2, 10, 97, 1000])
 def test_permutation_moves_every_value(size):
     changed = list(map(pseudonyms.Permutation("k", size), range(size)))

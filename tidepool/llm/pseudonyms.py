@@ -103,7 +103,17 @@ def _account(text: str, key: str) -> str:
 
 
 def _iban(text: str, key: str) -> str | None:
-    """Bank account number with valid check digits; null if they are not."""
+    """Bank account number with valid check digits; null if they are not.
+
+    In groups of four, it ends after the last group that makes it valid; what follows is left out.
+    """
+    if " " in text:
+        groups = text.split(" ")
+        for n in range(len(groups), 3, -1):
+            if new := _iban("".join(groups[:n]), key):
+                return " ".join(new[k:k + 4] for k in range(0, len(new), 4))
+        return None
+
     def remainder(country: str, check: str, account: str) -> int:
         return int("".join(str(int(c, 36)) for c in account + country + check)) % 97
 
@@ -146,22 +156,33 @@ def _email(text: str, key: str) -> str:
 
 
 def _phone(text: str, key: str) -> str:
-    """All digits but those of the country code."""
-    code = re.match(r"(?:\+|00)\d{1,3}(?=[ ().-])", text)
+    """All digits but those of the country code and a leading zero."""
+    code = re.match(r"(?:\+|00)\d{1,3}(?=[ ()./-])|\(?0(?=[1-9])", text)
     head = code[0] if code else ""
     return head + permute_characters(text[len(head):], key)
 
 
+#: Phone numbers after the country code: an area code, then groups of digits.
+_LOCAL = r"\(?\d{1,5}\)?(?:(?:[ .-]\d{2}){4}|[ .-]\d{2,4}(?:[ .-]\d{2,3}){2}|(?:[ .-]\d{2,4}){2}|[ ./-]\d{4,8})(?![\w-])"
+_PHONES = (
+    r"(?:(?:\+|00)\d{1,3}[ .-]?)?\(?\d{2,4}\)?(?:[ .-]\d{3,4}){2}(?![\w-])",
+    r"(?:\+|00)[1-9]\d{0,2}[ ./-]?(?:\(0\) ?)?" + _LOCAL,
+    # Without a country code: a leading zero and eight digits or more, or nine digits as in 91 123 45 67.
+    r"(?<!\d[.,/-])(?=\(?0[1-9](?:[ ()./-]{0,2}\d){6})" + _LOCAL,
+    r"(?<!\d[ .,/-])(?:\d{2}[ .-]\d{3}|\d{3}[ .-]\d{2})(?:[ .-]\d{2}){2}(?![\w-]|[ .,]\d)",
+    r"(?:\+\d{8,15}|0[1-9]\d{8,9})(?!\w)",
+)
+
 #: What is looked for, by kind, in this order where several fit the same place.
 KINDS: dict[str, tuple[str, Callable[[str, str], str | None]]] = {
     "email": (r"(?<![\w.+-])[\w.+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}", _email),
     "key": (r"(?<![0-9A-Za-z])(?:[0-9a-f]{32,}|[0-9A-F]{32,})(?![0-9A-Za-z])", _hexadecimal),
-    "iban": (r"(?<!\w)[A-Z]{2}\d{2}[A-Z0-9]{11,30}(?!\w)", _iban),
+    "iban": (r"(?<!\w)[A-Z]{2}\d{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?)(?!\w)", _iban),
     "date": (r"(?<![\w.-])(?:\d{4}([-/.])\d{1,2}\1\d{1,2}|\d{1,2}([-/.])\d{1,2}\2\d{4})(?![\w-])", _date),
     "ip": (r"(?<![\w.])\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}(?![\w]|\.\d)", _address),
     "ssn": (r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])", permute_characters),
     "account": (r"(?<![\w-])(?:\d{4}[ -]){3}\d{1,7}(?![\w-])|(?<!\w)\d{13,19}(?!\w)", _account),
-    "phone": (r"(?<!\w)(?:(?:\+|00)\d{1,3}[ .-]?)?\(?\d{2,4}\)?(?:[ .-]\d{3,4}){2}(?![\w-])|(?<!\w)\+\d{8,15}(?!\w)", _phone),
+    "phone": (r"(?<!\w)(?=[+(\d])(?:" + "|".join(_PHONES) + ")", _phone),
 }
 _PATTERNS = {kind: re.compile(pattern) for kind, (pattern, _) in KINDS.items()}
 
@@ -175,13 +196,22 @@ def pseudonym(kind: str, value: str, key: str) -> str | None:
 def replace_personal(text: str, key: str) -> tuple[str, int]:
     """The text with pseudonyms, and how many there are."""
     found: list[tuple[int, int, str]] = []
+    left = text  # what is found is blanked out, so that a later kind neither takes it again nor stops at it
     for kind, pattern in _PATTERNS.items():
         if kind == "email" and "@" not in text:
             continue
-        for m in pattern.finditer(text):
-            if all(m.end() <= start or m.start() >= end for start, end, _ in found):
-                if (new := pseudonym(kind, m[0], key)) is not None:
-                    found.append((m.start(), m.end(), new))
+        at, before = 0, len(found)
+        while m := pattern.search(left, at):
+            at = m.end()
+            if (new := pseudonym(kind, m[0], key)) is not None:
+                at = m.start() + len(new) if kind == "iban" else at
+                found.append((m.start(), at, new))
+        if len(found) > before:
+            pieces, at = [], 0
+            for start, end, _ in found[before:]:
+                pieces += [left[at:start], "_" * (end - start)]
+                at = end
+            left = "".join([*pieces, left[at:]])
     if not found:
         return text, 0
     pieces, at = [], 0
