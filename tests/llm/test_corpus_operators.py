@@ -170,7 +170,8 @@ def test_mix_keeps_all_documents(docs):
 def test_quality_measures_against_plain_counts(docs, texts):
     repeated = "one two three four five six seven eight nine\n" * 3 + "a | b"
     cases = {**texts, 900: repeated}
-    found = divergence_rules.measures(divergence_rules.pa.array(list(cases.values())), divergence_rules.language_references(docs))
+    languages = divergence_rules.pa.array(["xx"] * len(cases))
+    found = divergence_rules.measures(divergence_rules.pa.array(list(cases.values())), divergence_rules.language_references(docs), languages)
     for k, text in enumerate(cases.values()):
         words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
         lines = [x for x in (text or "").split("\n") if re.search(r"[^\x20\x09-\x0D]", x)]
@@ -187,6 +188,19 @@ def test_quality_keeps_prose_and_drops_junk(spark):
     assert kept == {r[0] for r in good}
 
 
+def test_quality_drops_texts_without_common_words(spark):
+    """Made-up texts: prose with a quarter of common words, words at random, and a language of words that never recur."""
+    rng = random.Random(5)
+
+    def text(share, letters="abcdefghiklmnoprstu"):
+        return " ".join(rng.choice(WORDS["xx"]) if rng.random() < share else "".join(rng.choices(letters, k=7)) for _ in range(200))
+
+    prose_, salad = [(i, text(0.27), "xx", "s", 1) for i in range(200)], [(1000 + i, text(0), "xx", "s", 1) for i in range(5)]
+    other = [(2000 + i, text(0, "абвгдежзиклмн"), "zz", "s", 1) for i in range(20)]
+    kept = {r.doc_id for r in divergence_rules.keep_good(spark.createDataFrame(prose_ + salad + other, SCHEMA)).collect()}
+    assert kept == {r[0] for r in prose_ + other}
+
+
 def test_weak_parts_count_only_together():
     # Made-up credentials.
     def kinds(text):

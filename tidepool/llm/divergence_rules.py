@@ -3,7 +3,8 @@
 Ordinary prose uses letters, capitals, digits and punctuation, and common words, in
 shares that are much the same for all texts of a language.  The corpus itself gives these
 references.  A text whose histograms lie far from every language's, by Jensen-Shannon
-distance, is rejected; texts too short for a steady histogram are spared that comparison.
+distance, is rejected, and so is one with hardly any common words of any language; texts
+too short for a steady histogram are spared these comparisons.
 Plain counts of repeated words and of length come first.
 """
 
@@ -29,6 +30,10 @@ COMMON_SHARE = 1 / 500
 #: Largest distances of accepted texts, and the characters or words a text needs to be compared.
 MAX_CHARACTER_DISTANCE, MIN_CHARACTERS = 0.3, 200
 MAX_WORD_DISTANCE, MIN_COMPARED_WORDS = 0.45, 50
+#: A text needs this part of the common words that a language's texts have on average.
+MIN_COMMON_PART = 0.25
+#: Languages whose common words are less of their texts, such as those without spaces, are not asked for them.
+MIN_COMMON_WORDS = 0.2
 
 _SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 #: Classes of bytes: lower-case and other letters, capitals, digits, space, punctuation, symbols.
@@ -48,6 +53,7 @@ class References(NamedTuple):
     characters: np.ndarray
     words: np.ndarray
     vocabulary: np.ndarray
+    languages: list[str]
 
 
 def language_references(docs: DataFrame) -> References:
@@ -90,7 +96,7 @@ def language_references(docs: DataFrame) -> References:
             else:
                 characters[k, r["key"]] = r["n"]
     words[:, -1] = 1 - words.sum(axis=1)
-    return References(characters / np.maximum(1, characters.sum(axis=1, keepdims=True)), words, vocabulary)
+    return References(characters / np.maximum(1, characters.sum(axis=1, keepdims=True)), words, vocabulary, languages)
 
 
 def distance(counts: np.ndarray, references: np.ndarray) -> float:
@@ -104,6 +110,20 @@ def distance(counts: np.ndarray, references: np.ndarray) -> float:
     return float(np.sqrt(np.clip((apart.sum(axis=1) + 1 - q.sum(axis=1)) / 2, 0, 1)).min())
 
 
+def _has_common_words(counts: np.ndarray, references: References, language: str) -> bool:
+    """Whether a text has enough common words of any language that is known by them.
+
+    ``counts`` has the text's words by place in the vocabulary, others last.  A text is
+    spared if its own ``language`` is not known by them.
+    """
+    usual = 1 - references.words[:, -1]
+    known = usual >= MIN_COMMON_WORDS
+    if not any(name == language and k for name, k in zip(references.languages, known)):
+        return True
+    shares = (references.words[known, :-1] > 0) @ counts[:-1] / counts.sum()
+    return bool((shares >= MIN_COMMON_PART * usual[known]).any())
+
+
 def _repeated_words(part: Words) -> np.ndarray:
     """For each text, its words in a run of eight words that the text has more than once."""
     counts = np.diff(part.word_bounds)
@@ -122,8 +142,9 @@ def _repeated_words(part: Words) -> np.ndarray:
     return np.diff(np.r_[0, np.cumsum(np.cumsum(covered[:-1]) > 0)][part.word_bounds])
 
 
-def measures(texts: pa.Array, references: References) -> dict[str, np.ndarray]:
+def measures(texts: pa.Array, references: References, languages: pa.Array) -> dict[str, np.ndarray]:
     """All measures of a batch of texts, and the verdict ``kept``; a null counts as empty."""
+    names = [n or "" for n in languages.cast(pa.string()).to_pylist()]
     columns = defaultdict(list)
     for part in hashed_words(texts):
         n_words = np.diff(part.word_bounds)
@@ -140,6 +161,7 @@ def measures(texts: pa.Array, references: References) -> dict[str, np.ndarray]:
         else:
             place = np.zeros(len(part.hashes), dtype=np.int64)
         n_dup_lines, by_character, by_word = (np.zeros(len(n_words), dtype=t) for t in (np.int64, float, float))
+        common_enough = np.ones(len(n_words), dtype=bool)
         classes = _CLASSES[part.data]
         for k, (a, b) in enumerate(zip(part.bounds[:-1].tolist(), part.bounds[1:].tolist())):
             lines = [x for x in part.data[a:b].tobytes().split(b"\n") if x and not x.isspace()]
@@ -148,8 +170,10 @@ def measures(texts: pa.Array, references: References) -> dict[str, np.ndarray]:
                 by_character[k] = distance(np.bincount(classes[a:b], minlength=N_CLASSES), references.characters)
             if n_words[k] >= MIN_COMPARED_WORDS:
                 own = place[part.word_bounds[k]:part.word_bounds[k + 1]]
-                by_word[k] = distance(np.bincount(own, minlength=common + 1), references.words)
-        kept = ~failed & (by_character <= MAX_CHARACTER_DISTANCE) & (by_word <= MAX_WORD_DISTANCE)
+                counts = np.bincount(own, minlength=common + 1)
+                by_word[k] = distance(counts, references.words)
+                common_enough[k] = _has_common_words(counts, references, names[part.first + k])
+        kept = ~failed & (by_character <= MAX_CHARACTER_DISTANCE) & (by_word <= MAX_WORD_DISTANCE) & common_enough
         for name, values in {"n_words": n_words, "word_chars": word_chars, "n_symbols": n_symbols, "n_dup_lines": n_dup_lines,
                              "n_repeat_words": n_repeat_words, "base_failed": failed, "kept": kept,
                              "character_distance": by_character, "word_distance": by_word}.items():
@@ -164,7 +188,7 @@ def keep_good(docs: DataFrame) -> DataFrame:
     def passing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                yield batch.filter(pa.array(measures(batch["text"], references)["kept"]))
+                yield batch.filter(pa.array(measures(batch["text"], references, batch["lang"])["kept"]))
 
     return in_batches(docs, passing, docs.schema)
 
@@ -177,8 +201,8 @@ def judged_documents(spark: SparkSession, folder: str) -> DataFrame:
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                yield pa.RecordBatch.from_pydict({"doc_id": batch["doc_id"], **measures(batch["text"], references)})
+                yield pa.RecordBatch.from_pydict({"doc_id": batch["doc_id"], **measures(batch["text"], references, batch["lang"])})
 
-    return in_batches(docs.select("doc_id", "text"), judge,
+    return in_batches(docs.select("doc_id", "text", "lang"), judge,
                       "doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
                       "base_failed boolean, kept boolean, character_distance double, word_distance double")
