@@ -1,5 +1,6 @@
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from tidepool.plans.capture import latest_capture_records
@@ -129,17 +130,57 @@ def test_capture_stream_counts_lagging_partitions(spark, data_dir, tmp):
     assert rows_of(capture.imsi_running_count(stream(), f"{tmp}/counts")) == want
 
 
-def test_continuous_run_shows_new_rows_until_stopped(spark, tmp):
-    write_part(spark, f"{tmp}/src", click_rows(0, 5))
+def test_each_window_is_written_once_when_complete(spark, tmp):
+    """Made-up clicks every 7 s: a window comes when the stream is past its delay, and again only for a late click."""
+    report, out = windows.hot_products(), f"{tmp}/out"
+    write_part(spark, f"{tmp}/src", click_rows(0, 60))
     clicks = parse_clicks(spark.readStream.schema(CLICK_SCHEMA).parquet(f"{tmp}/src"))
-    assert windows.read_hot_products(spark, f"{tmp}/out").count() == 0
-    query = windows.start_pane_counts(clicks, f"{tmp}/out", ["category", "product"], 10, available_now=False)
+    query = windows.start_report(clicks, out, report, delay=100, available_now=False)
     query.processAllAvailable()
-    before = windows.read_hot_products(spark, f"{tmp}/out").count()
-    write_part(spark, f"{tmp}/src", click_rows(600, 5))
+    first = rows_of(windows.read_report(spark, out, report))
+    reached = 7 * 59 // 10 * 10 - 100
+    assert {r[1] for r in first} == {T0 + dt.timedelta(seconds=s) for s in range(10, reached + 1, 10)}
+    write_part(spark, f"{tmp}/src", click_rows(420, 60))
     query.processAllAvailable()
-    assert windows.read_hot_products(spark, f"{tmp}/out").count() > before > 0
     query.stop()
+    write_part(spark, f"{tmp}/src", [(T0 + dt.timedelta(seconds=5), "late p9 mobile_phone")])
+    windows.start_report(clicks, out, report, delay=100)  # goes on from the checkpoint
+    written = spark.read.parquet(f"{out}/windows")
+    assert set(first) < {tuple(r)[:5] for r in written.collect()}
+    times = {r.window_start: r.steps for r in written.groupBy("window_start").agg(F.collect_set("step").alias("steps")).collect()}
+    late = {T0 - dt.timedelta(seconds=s) for s in range(0, 60, 10)}
+    assert {start for start, steps in times.items() if len(steps) > 1} == late and all(len(times[start]) == 2 for start in late)
+    for _ in range(2):  # ending it twice repeats nothing
+        windows.end_report(spark, out, report)
+    rows = [(r.window_start, r.category, r.product, r.click_count) for r in windows.read_report(spark, out, report).collect()]
+    assert sorted(rows) == batch_top(spark, click_rows(0, 60) + click_rows(420, 60) + [(T0 + dt.timedelta(seconds=5), "late p9 mobile_phone")])
+
+
+def test_replayed_batch_writes_the_same_windows(spark, tmp, monkeypatch):
+    """A batch that fails after its windows were written runs again on restart."""
+    report, out = windows.page_views(), f"{tmp}/out"
+    # Made-up page views.
+    stream = lambda: windows.parse_page_views(spark.readStream.schema(CLICK_SCHEMA).parquet(f"{tmp}/src"))
+    write_part(spark, f"{tmp}/src", [(T0 + dt.timedelta(seconds=s), f"1 n c {s % 3} u view s") for s in range(0, 900, 5)])
+    whole = windows._write_windows
+
+    def fail(*args):
+        whole(*args)
+        raise OSError("lost")
+
+    monkeypatch.setattr(windows, "_write_windows", fail)
+    with pytest.raises(Exception, match="lost"):
+        windows.start_report(stream(), out, report)
+    monkeypatch.setattr(windows, "_write_windows", whole)
+    got = windows.window_report(stream(), out, report)
+    assert got.agg(F.sum("pv")).first()[0] == 180
+    assert got.count() == got.select("window_start", "page_id").distinct().count()
+
+
+def test_windows_of_a_stream_without_rows(spark, tmp):
+    write_part(spark, f"{tmp}/src", [])
+    got = windows.hot_products_window(spark.readStream.schema(CLICK_SCHEMA).parquet(f"{tmp}/src"), f"{tmp}/out")
+    assert got.columns == ["window_start", "window_end", "category", "product", "click_count"] and got.count() == 0
 
 
 def test_long_subscriber_id_is_merged(spark, tmp):

@@ -51,18 +51,25 @@ def batch_folder_writer(path: str, transform: Callable[[DataFrame], DataFrame] |
     return write
 
 
+def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
+    """A Parquet folder, or None if nothing was written there; any other failure to read it is raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as failure:
+        if failure.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     """All batch folders of a sink, with their ``batch_id``.
 
-    With a ``schema``, a sink that no batch has reached yet is empty; any other failure to
-    read it is raised.
+    With a ``schema``, a sink that no batch has reached yet is empty.
     """
-    try:
+    if schema is None:
         return spark.read.parquet(path)
-    except AnalysisException as failure:
-        if schema is None or failure.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], schema + ", batch_id bigint")
+    written = read_if_written(spark, path)
+    return spark.createDataFrame([], schema + ", batch_id bigint") if written is None else written
 
 
 def latest_per_key(df: DataFrame, keys: list[str], order: str = "batch_id") -> DataFrame:

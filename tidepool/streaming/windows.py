@@ -1,17 +1,18 @@
 """Windowed counts over arrival time: sliding and tumbling windows, with top-N per window.
 
 Each micro-batch counts its rows per pane, the stretch by which windows slide, and key,
-and keeps these partial counts in a folder of its own.  A window is the sum of its panes
-over all batches, and ranks are taken from whole windows.  So the result does not depend
-on how rows are dealt over batches, a late row corrects its windows, and no state is held.
+and keeps these partial counts in a folder of its own.  A window is the sum of its panes.
+Its rows are written once it is complete, and again if late rows change it, so the latest result does not
+depend on how rows are dealt over batches.  Only panes of the windows in question are read again.
 
-For a run that goes on until it is stopped, start the counts with ``available_now=False``
-and read the windows at any time.
+For a run that goes on until it is stopped, start a report with ``available_now=False``
+and read it at any time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,9 @@ from tidepool.functions.text import field
 from tidepool.operators.relational import top_n_per_group
 from tidepool.plans.logs import parse_clicks, parse_searches
 from tidepool.plans.news import present
-from tidepool.streaming.runner import batch_folder_writer, latest_per_key, read_batches, run_stream
+from tidepool.streaming.runner import batch_folder_writer, latest_per_key, read_batches, read_if_written, run_stream
+
+_NEVER = -(1 << 40)  # seconds, before any window
 
 
 def start_pane_counts(stream: DataFrame, out: str, keys: Sequence[str], pane_seconds: int,
@@ -35,48 +38,146 @@ def start_pane_counts(stream: DataFrame, out: str, keys: Sequence[str], pane_sec
     return run_stream(stream, f"{out}/_checkpoint", batch_folder_writer(f"{out}/panes", count), **run)
 
 
-def read_window_counts(spark: SparkSession, out: str, key_types: str, count_name: str, size: int,
-                       slide: int | None = None) -> DataFrame:
-    """Rows per window and key from all batches so far; windows are epoch-aligned ``[start, start + size)``.
+def read_interval_counts(spark: SparkSession, out: str, key_types: str, count_name: str) -> DataFrame:
+    """Rows per interval and key from all batches so far, as ``start_pane_counts`` wrote them.
 
-    ``key_types`` names the keys and their types, as ``start_pane_counts`` wrote them.
-    ``slide`` is the pane length, ``size`` a multiple of it.
+    ``key_types`` names the keys and their types.
     """
-    slide = slide or size
     panes = read_batches(spark, f"{out}/panes", f"pane bigint, {key_types}, n bigint")
     keys = [c for c in panes.columns if c not in ("pane", "n", "batch_id")]
-    counts = panes.groupBy("pane", *keys).agg(F.sum("n").alias("n"))
-    if size > slide:
-        starts = F.explode(F.sequence(F.col("pane") - (size - slide), F.col("pane"), F.lit(slide)))
-        counts = counts.select(starts.alias("pane"), *keys, "n").groupBy("pane", *keys).agg(F.sum("n").alias("n"))
-    return counts.select(F.timestamp_seconds("pane").alias("window_start"), F.timestamp_seconds(F.col("pane") + size).alias("window_end"),
-                         *keys, F.col("n").alias(count_name))
+    return panes.groupBy(F.timestamp_seconds("pane").alias("batch_start"), *keys).agg(F.sum("n").alias(count_name))
+
 
+class WindowReport(NamedTuple):
+    """What to report of each window of a stream: rows made from the counts per key."""
+    keys: list[str]
+    result: Callable[[DataFrame], DataFrame]  # of window_start, window_end, the keys and n
+    columns: str                              # names and types of the result
+    size: int
+    slide: int
 
-def read_hot_products(spark: SparkSession, out: str, n: int = 3, size: int = 60, slide: int = 10) -> DataFrame:
-    """The ``n`` most clicked products per category in each window counted so far."""
-    counts = read_window_counts(spark, out, "category string, product string", "click_count", size, slide)
-    return (top_n_per_group(counts, ["window_start", "category"], [F.col("click_count").desc(), F.col("product").asc()], n)
-            .select("window_start", "window_end", "category", "product", "click_count"))
 
+def start_report(stream: DataFrame, out: str, report: WindowReport, delay: int = 300, ts: str = "arrival_ts", **run) -> StreamingQuery:
+    """Write each window's rows once it is complete; returns the query.
 
-def hot_products_window(stream_lines: DataFrame, out: str, n: int = 3, size: int = 60, slide: int = 10, **run) -> DataFrame:
-    """The ``n`` most clicked products per category in each sliding window of a click stream."""
-    start_pane_counts(parse_clicks(stream_lines), out, ["category", "product"], slide, **run)
-    return read_hot_products(stream_lines.sparkSession, out, n, size, slide)
+    A window is complete when the stream has reached ``delay`` seconds after its end.  Rows that
+    come later still count: their windows are written again as corrections.  Each batch
+    writes its own folders, and the time reached last, so a replay or a restart repeats nothing.
+    """
+    pane = (F.floor(F.unix_micros(ts) / F.lit(report.slide * 1_000_000)) * report.slide).cast("long").alias("pane")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark, path, step = batch.sparkSession, f"{out}/panes/batch_id={batch_id}", 2 * batch_id
+        batch.groupBy(pane, *report.keys).agg(F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(path)
+        own = spark.read.parquet(path)
+        first, last = own.agg(F.min("pane"), F.max("pane")).first()
+        before = _complete_until(spark, out, step)
+        until = before if last is None else max(before, last - delay)
+        late = own.where(F.col("pane") <= before - report.slide) if first is not None and first <= before - report.slide else None
+        _write_windows(spark, out, report, step, before, until, late)
+
+    return run_stream(stream, f"{out}/_checkpoint", write, **run)
+
+
+def _complete_until(spark: SparkSession, out: str, step: int) -> int:
+    """The second up to which windows were complete before a step; steps are twice the batch, plus one for the stream's end."""
+    for earlier in (step - 1, step - 2):
+        written = read_if_written(spark, f"{out}/progress/step={earlier}") if earlier >= 0 else None
+        if written is not None:
+            return written.first()["until"]
+    return _NEVER
+
+
+def _write_windows(spark: SparkSession, out: str, report: WindowReport, step: int, before: int, until: int, late: DataFrame | None) -> None:
+    """Write the windows that end after ``before`` and up to ``until``, and older ones that late panes change."""
+    size, slide = report.size, report.slide
+    panes = spark.read.parquet(f"{out}/panes").where(F.col("batch_id") <= step // 2)
+    starts = F.explode(F.sequence(F.col("pane") - (size - slide), F.col("pane"), F.lit(slide))).alias("start")
+
+    def counts(rows: DataFrame) -> DataFrame:
+        return rows.select(starts, *report.keys, "n").groupBy("start", *report.keys).agg(F.sum("n").alias("n"))
+
+    due = counts(panes.where((F.col("pane") > before - size) & (F.col("pane") < until))).where(
+        (F.col("start") > before - size) & (F.col("start") <= until - size))
+    if late is not None:
+        changed = late.select(starts).where(F.col("start") <= before - size).distinct()
+        low, high = changed.agg(F.min("start"), F.max("start")).first()
+        due = due.unionByName(counts(panes.where(F.col("pane").between(low, high + size))).join(changed, "start", "left_semi"))
+    named = due.select(F.timestamp_seconds("start").alias("window_start"), F.timestamp_seconds(F.col("start") + size).alias("window_end"),
+                       *report.keys, "n")
+    report.result(named).write.mode("overwrite").parquet(f"{out}/windows/step={step}")
+    spark.createDataFrame([(until,)], "until long").coalesce(1).write.mode("overwrite").parquet(f"{out}/progress/step={step}")
+
+
+def end_report(spark: SparkSession, out: str, report: WindowReport) -> None:
+    """Write the windows that are still open, as the stream has ended.  Should it go on, new rows correct them."""
+    progress = read_if_written(spark, f"{out}/progress")
+    if progress is None:
+        return
+    step = progress.agg(F.max("step")).first()[0] | 1
+    before = _complete_until(spark, out, step)
+    last = spark.read.parquet(f"{out}/panes").where(F.col("pane") > before - report.size).agg(F.max("pane")).first()[0]
+    if last is not None:
+        _write_windows(spark, out, report, step, before, last + report.size, None)
+
+
+def read_report(spark: SparkSession, out: str, report: WindowReport) -> DataFrame:
+    """Rows of all windows complete so far, corrections in place of what they correct."""
+    written = read_if_written(spark, f"{out}/windows")
+    if written is None:
+        return spark.createDataFrame([], f"window_start timestamp, window_end timestamp, {report.columns}")
+    newest = written.groupBy("window_start").agg(F.max("step").alias("step"))
+    return written.join(newest, ["window_start", "step"], "left_semi").drop("step")
+
+
+def window_report(stream: DataFrame, out: str, report: WindowReport, **run) -> DataFrame:
+    """Report all windows of a stream that ends with the rows there are now."""
+    start_report(stream, out, report, **run)
+    end_report(stream.sparkSession, out, report)
+    return read_report(stream.sparkSession, out, report)
+
+
+def _ranked(within: list[str], name: str, count_name: str, n: int) -> Callable[[DataFrame], DataFrame]:
+    def top(counts: DataFrame) -> DataFrame:
+        best = top_n_per_group(counts.withColumnRenamed("n", count_name), ["window_start", *within], [F.col(count_name).desc(), F.col(name).asc()], n)
+        return best.select("window_start", "window_end", *within, name, count_name)
+    return top
+
+
+def hot_products(n: int = 3, size: int = 60, slide: int = 10) -> WindowReport:
+    """The ``n`` most clicked products per category in each sliding window."""
+    return WindowReport(["category", "product"], _ranked(["category"], "product", "click_count", n),
+                        "category string, product string, click_count bigint", size, slide)
+
+
+def hot_words(n: int = 3, size: int = 60, slide: int = 10) -> WindowReport:
+    """The ``n`` most searched words in each sliding window."""
+    return WindowReport(["word"], _ranked([], "word", "search_count", n), "word string, search_count bigint", size, slide)
+
+
+def searched_words(size: int = 60, slide: int = 10) -> WindowReport:
+    """Searches per word in each sliding window."""
+    return WindowReport(["word"], lambda counts: counts.withColumnRenamed("n", "search_count"), "word string, search_count bigint", size, slide)
 
 
-def hot_words_window(stream_lines: DataFrame, out: str, n: int = 3, size: int = 60, slide: int = 10, **run) -> DataFrame:
-    """The ``n`` most searched words in each sliding window of a search stream."""
-    counts = search_word_window_count(stream_lines, out, size, slide, **run)
-    return (top_n_per_group(counts, ["window_start"], [F.col("search_count").desc(), F.col("word").asc()], n)
-            .select("window_start", "window_end", "word", "search_count"))
+def page_views(size: int = 10) -> WindowReport:
+    """Views per page in tumbling windows."""
+    return WindowReport(["page_id"], lambda counts: counts.withColumnRenamed("n", "pv"), "page_id bigint, pv bigint", size, size)
 
 
-def search_word_window_count(stream_lines: DataFrame, out: str, size: int = 60, slide: int = 10, **run) -> DataFrame:
-    """Searches per word in each sliding window."""
-    start_pane_counts(parse_searches(stream_lines), out, ["word"], slide, **run)
-    return read_window_counts(stream_lines.sparkSession, out, "word string", "search_count", size, slide)
+def hot_products_window(stream_lines: DataFrame, out: str, **run) -> DataFrame:
+    """The three most clicked products per category in each sliding window of a click stream."""
+    return window_report(parse_clicks(stream_lines), out, hot_products(), **run)
+
+
+def hot_words_window(stream_lines: DataFrame, out: str, **run) -> DataFrame:
+    """The three most searched words in each sliding window of a search stream."""
+    return window_report(parse_searches(stream_lines), out, hot_words(), **run)
+
+
+def search_word_window_count(stream_lines: DataFrame, out: str, **run) -> DataFrame:
+    """Searches per word in each sliding window of a search stream."""
+    return window_report(parse_searches(stream_lines), out, searched_words(), **run)
 
 
 def parse_page_views(lines: DataFrame, action: str = "view") -> DataFrame:
@@ -87,10 +188,9 @@ def parse_page_views(lines: DataFrame, action: str = "view") -> DataFrame:
             .where(F.col("page_id").isNotNull()))
 
 
-def page_view_counts(stream_lines: DataFrame, out: str, size: int = 10, **run) -> DataFrame:
-    """Views per page in tumbling windows."""
-    start_pane_counts(parse_page_views(stream_lines), out, ["page_id"], size, **run)
-    return read_window_counts(stream_lines.sparkSession, out, "page_id bigint", "pv", size)
+def page_view_counts(stream_lines: DataFrame, out: str, **run) -> DataFrame:
+    """Views per page in each tumbling window of the news log."""
+    return window_report(parse_page_views(stream_lines), out, page_views(), **run)
 
 
 def parse_site_actions(lines: DataFrame) -> DataFrame:
@@ -137,8 +237,7 @@ def read_site_indicators(spark: SparkSession, out: str, size: int = 10) -> DataF
 def word_count_per_batch(stream_lines: DataFrame, out: str, size: int = 4, **run) -> DataFrame:
     """Searched words counted within each arrival-time batch interval; nothing carries over."""
     start_pane_counts(parse_searches(stream_lines), out, ["word"], size, **run)
-    return (read_window_counts(stream_lines.sparkSession, out, "word string", "word_count", size)
-            .select(F.col("window_start").alias("batch_start"), "word", "word_count"))
+    return read_interval_counts(stream_lines.sparkSession, out, "word string", "word_count")
 
 
 def _window_sql(source: str, size: int, slide: int) -> str:
