@@ -1,7 +1,9 @@
 import pytest
 from pyspark.sql import functions as F
 
+from tidepool.functions.registry import register_aggregates
 from tidepool.operators import aggregates as A
+from tidepool.operators.aggregates import year_on_year
 from tidepool.plans.sales import parse_sale_lines
 
 
@@ -76,3 +78,15 @@ def test_collect_values_keeps_duplicates(spark):
     df = spark.createDataFrame([(1, 3), (1, 1), (1, 3), (1, None), (2, None)], "g int, v int")
     got = {r.g: r.vs for r in df.groupBy("g").agg(A.collect_values("v").alias("vs")).collect()}
     assert got == {1: [1, 3, 3], 2: []}
+
+
+def test_year_on_year_by_name_equals_the_operator(spark):
+    register_aggregates(spark)
+    # Made-up sales: growth, no earlier sales, leap day and bounds, a null day and a null amount.
+    rows = [("a", "2016-03-01", 30.0), ("a", "2015-03-01", 20.0), ("b", "2016-05-01", 5.0), ("c", "2016-02-29", 9.0), ("c", "2016-12-31", 9.0),
+            ("c", "2015-12-30", 4.0), ("c", None, 7.0), ("d", "2015-06-06", 2.0), ("d", "2016-06-06", None)]
+    df = spark.createDataFrame(rows, "state string, day string, amount double").selectExpr("state", "date(day) AS day", "amount")
+    found = spark.sql("SELECT state, year_on_year(day, amount, date'2016-02-29', date'2016-12-31') AS growth FROM {df} GROUP BY state", df=df)
+    expected = year_on_year(df, ["state"], "amount", "day", "2016-02-29", "2016-12-31")
+    assert sorted(map(tuple, found.collect())) == sorted((r.state, r.growth_pct) for r in expected.collect())
+    assert dict(found.collect()) == {"a": 50.0, "b": 0.0, "c": -100.0, "d": -100.0}

@@ -1,13 +1,18 @@
 """Custom functions callable by name from SQL.
 
-They are SQL functions defined with ``CREATE TEMPORARY FUNCTION ... RETURN``,
+Scalar and table functions are defined with ``CREATE TEMPORARY FUNCTION ... RETURN``,
 so they expand into native expressions at analysis time and add no Python step
-to the plan.
+to the plan.  SQL functions cannot aggregate, so the aggregates run as Arrow functions.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
+from pyspark.sql.functions import arrow_udf
 
 from tidepool.functions.text import PAIR_DELIMITERS
 
@@ -46,3 +51,33 @@ def register_functions(spark: SparkSession) -> list[str]:
     for ddl in FUNCTION_DDL:
         spark.sql(ddl)
     return FUNCTION_NAMES
+
+
+def register_aggregates(spark: SparkSession) -> list[str]:
+    """Make the custom aggregates callable by name in grouped SQL queries.
+
+    ``sum_between(day, amount, after, before)`` adds up the amounts of days strictly between two
+    dates.  ``year_on_year(day, amount, after, before)`` is the change of that sum against
+    the same dates a year earlier in percent, and 0.0 if the earlier sum is 0.
+
+    Spark hands a whole group to one call, so sum up by day first: a group then has no more
+    rows than days, however many sales there are.
+    """
+    def total(day: pa.Array, amount: pa.Array, after: dt.date, before: dt.date) -> float:
+        inside = pc.and_(pc.greater(day, pa.scalar(after)), pc.less(day, pa.scalar(before)))
+        return pc.sum(amount.filter(inside)).as_py() or 0.0
+
+    def year_before(day: dt.date) -> dt.date:
+        return day.replace(year=day.year - 1, day=28 if (day.month, day.day) == (2, 29) else day.day)
+
+    def sum_between(day: pa.Array, amount: pa.Array, after: pa.Array, before: pa.Array) -> float:
+        return total(day, amount, after[0].as_py(), before[0].as_py())
+
+    def year_on_year(day: pa.Array, amount: pa.Array, after: pa.Array, before: pa.Array) -> float:
+        bounds = after[0].as_py(), before[0].as_py()
+        earlier = total(day, amount, *map(year_before, bounds))
+        return (total(day, amount, *bounds) - earlier) / earlier * 100 if earlier else 0.0
+
+    for function in (sum_between, year_on_year):
+        spark.udf.register(function.__name__, arrow_udf(function, "double"))
+    return ["sum_between", "year_on_year"]
