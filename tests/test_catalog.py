@@ -1,5 +1,6 @@
 from tidepool.functions.registry import register_functions
 from tidepool.plans.sql_jobs import load_news_table, table_lifecycle
+from tidepool.sources import catalog
 
 
 def test_text_files_replace_the_table(spark, tmp):
@@ -27,3 +28,8 @@ def test_table_lifecycle_steps(spark, data_dir):
     assert found == {"create_if_absent": "True", "create_if_absent_again": "False", "rows_after_insert": str(n), "exists": "True",
                      "list_tables": "exam_scores_copy", "database_listed": "True", "exists_after_drop": "False", "database_after_drop": "False"}
     assert ("describe", "student_name", "string") in steps
+
+
+def test_temporary_views_are_no_tables(spark):
+    spark.range(1).createOrReplaceTempView("a_passing_view")
+    assert "a_passing_view" not in catalog.list_tables(spark)

@@ -1,8 +1,10 @@
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tidepool.operators import cells as C
+from tidepool.plans import cellstore
 
 SCHEMA = "row_key string, family string, qualifier string, version long, value binary"
 
@@ -82,3 +84,16 @@ def test_deletes_return_repeated_cells_once_and_bad_bytes_decode(spark):
     none = spark.createDataFrame([], "row_key string, scope string, family string, qualifier string")
     left = C.delete_cells(cells, none)
     assert [r[0] for r in left.select(C.decode_text(left.value)).collect()] == ["a�"]
+
+
+def test_failed_load_leaves_the_old_cells(spark, tmp):
+    path = f"{tmp}/cells"
+    lines = spark.createDataFrame([("r1,a,b,c,d,e",), ("r0,a,b,c,d,e",)], "line string")
+    cellstore.bulk_load_cells(lines, path, 1)
+    before = sorted(map(tuple, spark.read.parquet(path).collect()))
+    broken = spark.read.parquet(path).withColumn("value", F.when(F.col("row_key") == "r1", F.raise_error(F.lit("broken")).cast("binary")).otherwise(F.col("value")))
+    with pytest.raises(Exception, match="broken"):
+        C.write_sorted_cells(broken, path)
+    assert sorted(map(tuple, spark.read.parquet(path).collect())) == before
+    C.write_sorted_cells(spark.read.parquet(path).where("row_key = 'r0'"), path)  # even from the cells that it replaces
+    assert sorted(map(tuple, spark.read.parquet(path).collect())) == before[:5]

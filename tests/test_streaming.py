@@ -69,15 +69,29 @@ def test_snapshot_history_fixture(spark, tmp):
     assert got == [(T0, "a", 1), (T0, "b", 1), (later, "a", 2), (later, "b", 1)]
 
 
-def test_snapshot_writer_replaces_replayed_batch(spark, tmp):
-    url = jdbc.derby_url(f"{tmp}/db")
-    write = counts.snapshot_writer(url, "wordcount")
-    batch = spark.createDataFrame([("a", 1)], "word string, word_count long")
-    write(batch, 0)
-    write(batch, 0)
-    write(spark.createDataFrame([("a", 2)], "word string, word_count long"), 1)
-    back = sorted(tuple(r) for r in jdbc.read_jdbc(spark, url, "wordcount").collect())
-    assert back == [("a", 1, 0), ("a", 2, 1)]
+def test_interval_without_words_keeps_the_counts(spark, tmp):
+    # Made-up searches: the second interval has only a line without a word.
+    rows = [(T0, "a"), (T0 + dt.timedelta(seconds=5), None), (T0 + dt.timedelta(seconds=20), "a")]
+    changes = counts.count_changes(spark.createDataFrame(rows, "arrival_ts timestamp, word string"), "arrival_ts", "word", 5, "n")
+    got = sorted((r.batch_start, r.word, r.n) for r in counts.count_snapshots(changes, "word", 5, "n").collect())
+    assert got == [(t, "a", n) for (t, _), n in zip(rows, (1, 1, 2))]
+
+
+def test_whole_state_is_appended_after_each_batch(spark, tmp, monkeypatch):
+    """A batch whose commit fails runs again on restart, and leaves no missing or doubled row."""
+    url, out = jdbc.derby_url(f"{tmp}/db"), f"{tmp}/out"
+    words = lambda: counts.running_counts(spark.readStream.schema(CLICK_SCHEMA).parquet(f"{tmp}/src").select(F.split("line", " ")[1].alias("word")), ["word"], "n")
+    write_part(spark, f"{tmp}/src", [(T0, "u a 1"), (T0, "u b 1")])
+    counts.run_count_snapshots(words(), url, "wordcount", out)
+    write_part(spark, f"{tmp}/src", [(T0, "u a 1")])
+    commit = jdbc.execute
+    for broken in (lambda *args: (_ for _ in ()).throw(OSError("lost before")), lambda *args: (commit(*args), 1 / 0)):
+        monkeypatch.setattr(jdbc, "execute", broken)
+        with pytest.raises(Exception):
+            counts.run_count_snapshots(words(), url, "wordcount", out)
+        monkeypatch.setattr(jdbc, "execute", commit)
+    counts.run_count_snapshots(words(), url, "wordcount", out)
+    assert rows_of(jdbc.read_jdbc(spark, url, "wordcount").select("batch_id", "word", "n")) == [(0, "a", 1), (0, "b", 1), (1, "a", 2), (1, "b", 1)]
 
 
 def test_service_lines_parse(spark):

@@ -18,6 +18,8 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidepool.sources.files import replace_folder
+
 CELL_COLUMNS = ("row_key", "family", "qualifier", "version", "value")
 
 
@@ -206,8 +208,7 @@ def row_count(cells: DataFrame, out: str = "row_count") -> DataFrame:
 def write_sorted_cells(cells: DataFrame, path: str) -> None:
     """Replace ``path`` with cell files range-partitioned and sorted by row key, family, qualifier.
 
-    Sorted files let later key-range scans skip row groups by their statistics.
+    Sorted files let later key-range scans skip row groups by their statistics.  The old cells stay
+    readable until the new ones are written whole, see :func:`replace_folder`.
     """
-    (cells.repartitionByRange("row_key")
-     .sortWithinPartitions("row_key", "family", "qualifier", "version")
-     .write.mode("overwrite").parquet(path))
+    replace_folder(cells.repartitionByRange("row_key").sortWithinPartitions("row_key", "family", "qualifier", "version"), path)

@@ -112,8 +112,8 @@ PRODUCT_KEYS = ("p_id", "p_name", "price")
 
 
 def content_cells(spark: SparkSession, folder: str) -> DataFrame:
-    """Every version of the product content cells."""
-    return cell_table(spark, folder, "product").where((F.col("family") == "f") & (F.col("qualifier") == "content"))
+    """Every version of the product content cells, of all families."""
+    return cell_table(spark, folder, "product").where(F.col("qualifier") == "content")
 
 
 def product_fields(cells: DataFrame) -> DataFrame:
@@ -142,7 +142,7 @@ _PRODUCT_PAIRS_SQL = """
 """
 
 PRODUCT_ROWS_SQL = (
-    "WITH c AS (SELECT * FROM cell_store WHERE table_name = 'product' AND family = 'f' AND qualifier = 'content'),\n"
+    "WITH c AS (SELECT * FROM cell_store WHERE table_name = 'product' AND qualifier = 'content'),\n"
     "t AS (" + _PRODUCT_PARSE_SQL.format(source="c") + ")\n" + _PRODUCT_PAIRS_SQL
 )
 
@@ -170,7 +170,7 @@ def product_etl(spark: SparkSession, folder: str, out_dir: str | None = None) ->
     Rejected contents are written to ``_rejected`` with their reason.
     """
     out = out_dir or run_dir(spark, "product_etl")
-    best, rejected = product_etl_from(content_cells(spark, folder))
+    best, rejected = product_etl_from(content_cells(spark, folder).where("family = 'f'"))
     best.write.parquet(f"{out}/products")
     saved = spark.read.parquet(f"{out}/products")
     cells = C.to_cells(saved.withColumn("id", F.col("product_id")), "product_id", "f",

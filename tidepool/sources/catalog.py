@@ -64,9 +64,10 @@ def table_exists(spark: SparkSession, table: str, database: str = DEFAULT_DATABA
 
 
 def list_tables(spark: SparkSession, database: str = DEFAULT_DATABASE) -> list[str]:
+    """Names of a database's tables; temporary views belong to no database."""
     if not spark.catalog.databaseExists(database):
         return []
-    return sorted(t.name for t in spark.catalog.listTables(database))
+    return sorted(t.name for t in spark.catalog.listTables(database) if not t.isTemporary)
 
 
 def describe_table(spark: SparkSession, table: str, database: str = DEFAULT_DATABASE) -> DataFrame:

@@ -7,6 +7,8 @@ with native casts afterwards, never with per-row Python.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -111,3 +113,26 @@ def cast_fields(df: DataFrame, types: dict[str, str], trim: bool = True) -> Data
         else:
             out.append(F.col(c))
     return df.select(*out)
+
+
+def replace_folder(df: DataFrame, path: str) -> None:
+    """Write a Parquet table beside ``path``, then switch it into place.
+
+    A failed write leaves the old table as it was.  The old table is never deleted: it is
+    moved to ``<path>.replaced-<time>``, for readers that are still at it, and can be removed later.
+    """
+    spark, path = df.sparkSession, path.rstrip("/")
+    stamp = time.time_ns()
+    written, replaced = (f"{path}.{state}-{stamp}" for state in ("new", "replaced"))
+    df.write.parquet(written)
+    jvm = spark.sparkContext._jvm
+    target, new, old = (jvm.org.apache.hadoop.fs.Path(p) for p in (path, written, replaced))
+    files = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    there = files.exists(target)
+    if there and not files.rename(target, old):
+        raise OSError(f"cannot move {path}")
+    if not files.rename(new, target):
+        if there:
+            files.rename(old, target)
+        raise OSError(f"cannot move {written} to {path}")
+    spark.catalog.refreshByPath(path)

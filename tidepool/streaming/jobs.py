@@ -8,7 +8,9 @@ processing-time trigger, the same pipelines run continuously.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tidepool.functions.text import field
 from tidepool.plans.logs import parse_searches
 from tidepool.session import run_dir
 from tidepool.sources import jdbc
@@ -114,11 +116,13 @@ def stream_preview(spark: SparkSession, folder: str) -> DataFrame:
 def word_count_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     """Running word counts as they stood after every 5 s arrival interval of the search log.
 
-    Database table wordcount keeps the counts that each interval changed; the whole history,
+    An interval without any word has the counts of the one before.  Database table wordcount
+    keeps the counts that each interval changed; the whole history,
     which grows with intervals times words, is made from it on reading.
     """
     url = jdbc.database_url(spark, run_dir(spark, "word_count_snapshots"))
-    words = parse_searches(read_table(spark, folder, "search_log", ["arrival_ts", "line"]))
+    searches = read_table(spark, folder, "search_log", ["arrival_ts", "line"])
+    words = searches.select("arrival_ts", F.nullif(field("line", 1), F.lit("")).alias("word"))
     counts.save_count_changes(counts.count_changes(words, "arrival_ts", "word", 5, "word_count"), url, "wordcount", "word VARCHAR(4000)")
     return counts.count_snapshots(jdbc.read_jdbc(spark, url, "wordcount", "batch_id"), "word", 5, "word_count")
 
