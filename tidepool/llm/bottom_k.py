@@ -12,7 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.llm.tables import documents, in_order, total_before
+from tidepool.llm.tables import documents, in_order, stored, total_before
 
 SHINGLE_WORDS = 5
 SKETCH_SIZE = 64
@@ -74,21 +74,25 @@ def fingerprinted_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint every document and an edited copy, and compare it with the copy and the next document.
 
     The next document is the one with the next smaller doc_id, and after the smallest the
-    largest.  The copy has its last third replaced by the start of the next document.
+    largest.  The copy has its last third replaced by the start of the next document.  Rows are told
+    apart by their place in the files: each gives one row, also without a doc_id (these come
+    last in the order) or with a repeated one.
     """
-    docs = documents(spark, folder).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    ids = in_order(docs.select("doc_id", F.length("text").cast("long").alias("n_chars")), F.desc("doc_id"))
+    docs = documents(spark, folder).select("doc_id", F.coalesce("text", F.lit("")).alias("text"),
+                                           F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
+    order = [F.desc_nulls_last("doc_id"), "file", "row"]
+    ids = in_order(docs.select("doc_id", "file", "row", F.length("text").cast("long").alias("n_chars")), *order)
     total = ids.count()
-    ranked = total_before(ids, [], [F.desc("doc_id")], F.lit(1), "rank").drop("part")
-    following = ranked.select(F.col("doc_id").alias("next_id"), F.pmod(F.col("rank") - 1, F.lit(max(total, 1))).alias("rank"))
-    pairs = ranked.join(following, "rank").select(F.col("doc_id").alias("edited_id"), "next_id", "n_chars",
-                                                  F.expr("int(n_chars div 3)").alias("replaced"))
-    heads = (docs.join(pairs, F.col("doc_id") == F.col("next_id"))
-             .select("edited_id", "n_chars", "replaced", F.left("text", "replaced").alias("head"), sketch("text").alias("next_sketch")))
+    ranked = total_before(ids, [], order, F.lit(1), "rank").drop("part", "doc_id")
+    following = ranked.select(F.col("file").alias("next_file"), F.col("row").alias("next_row"), F.pmod(F.col("rank") - 1, F.lit(max(total, 1))).alias("rank"))
+    pairs = ranked.join(following, "rank").withColumn("replaced", F.expr("int(n_chars div 3)")).drop("rank")
+    heads = (docs.select(F.col("file").alias("next_file"), F.col("row").alias("next_row"), "text").join(pairs, ["next_file", "next_row"])
+             .select("file", "row", "next_file", "next_row", "n_chars", "replaced", F.left("text", "replaced").alias("head")))
     edited = F.concat(F.left("text", (F.col("n_chars") - F.col("replaced")).cast("int")), "head")
-    rows = (docs.join(heads, F.col("doc_id") == F.col("edited_id"))
-            .select("doc_id", "n_chars", F.sha2(edited, 256).alias("edited_sha256"), "next_sketch",
-                    sketch("text").alias("own"), sketch(edited).alias("changed")))
-    return rows.select("doc_id", "n_chars", "edited_sha256", fingerprint("own").alias("fingerprint"),
-                       fingerprint("changed").alias("edited_fingerprint"), resemblance("own", "changed").alias("near_edited"),
-                       resemblance("own", "next_sketch").alias("near_next"))
+    rows = stored(docs.join(heads, ["file", "row"])
+                  .select("doc_id", "file", "row", "next_file", "next_row", "n_chars", F.sha2(edited, 256).alias("edited_sha256"),
+                          sketch("text").alias("own"), sketch(edited).alias("changed")), "sketches")
+    after = rows.select(F.col("file").alias("next_file"), F.col("row").alias("next_row"), F.col("own").alias("next_sketch"))
+    return (rows.join(after, ["next_file", "next_row"])
+            .select("doc_id", "n_chars", "edited_sha256", fingerprint("own").alias("fingerprint"), fingerprint("changed").alias("edited_fingerprint"),
+                    resemblance("own", "changed").alias("near_edited"), resemblance("own", "next_sketch").alias("near_next")))

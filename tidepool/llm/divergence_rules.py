@@ -16,7 +16,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.llm.tables import documents, in_batches
@@ -45,6 +45,7 @@ _CLASSES[ord("A"):ord("Z") + 1] = 1
 _CLASSES[ord("a"):ord("z") + 1] = 0
 _CLASSES[128:] = 0
 N_CLASSES = 6
+_HELD_WORDS = 2_000_000
 
 
 class References(NamedTuple):
@@ -57,33 +58,45 @@ class References(NamedTuple):
 
 
 def language_references(docs: DataFrame) -> References:
-    """Histograms of each language over all documents; a null language counts as one of its own.
+    """Histograms of each language over all its documents; texts without a language give none.
 
-    A task reports words with a tenth of the common share in its slice of a language, so a
-    word's share is at most that much too low.  What reaches the driver is bounded by the
-    number of languages: at most ``1 / COMMON_SHARE`` words and six classes each.
+    Every word of every text counts, so the references do not depend on how rows are dealt.
+    What reaches the driver is bounded by the number of languages: at most
+    ``1 / COMMON_SHARE`` words and six classes each.
     """
+    def summed_up(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+        keys, place = np.unique(np.concatenate([k for k, _ in parts]), return_inverse=True)
+        return keys, np.bincount(place, np.concatenate([n for _, n in parts]), len(keys)).astype(np.int64)
+
+    def rows(name: str, kind: int, keys: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pydict({"lang": pa.array([name]).take(pa.array(np.zeros(len(keys), dtype=np.int64))),
+                                           "kind": np.full(len(keys), kind), "key": keys.view(np.int64), "n": n})
+
     def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total: dict[tuple[str, int, int], int] = defaultdict(int)
+        classes: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(N_CLASSES, dtype=np.int64))
+        words: dict[str, list[tuple[np.ndarray, np.ndarray]]] = defaultdict(list)
         for batch in batches:
-            names = np.array([n or "" for n in batch["lang"].to_pylist()], dtype=object)
+            names = np.array(batch["lang"].to_pylist(), dtype=object)
             for part in hashed_words(batch["text"]):
                 own = names[part.first:part.first + len(part.bounds) - 1]
                 for name in dict.fromkeys(own):
                     mine = own == name
-                    classes = np.bincount(_CLASSES[part.data[np.repeat(mine, np.diff(part.bounds))]], minlength=N_CLASSES)
-                    words, times = np.unique(part.hashes[np.repeat(mine, np.diff(part.word_bounds))], return_counts=True)
-                    often = times >= max(2, COMMON_SHARE / 10 * times.sum())
-                    for kind, keys, values in ((0, range(N_CLASSES), classes), (1, words[often].view(np.int64), times[often]), (2, [0], [times.sum()])):
-                        for key, value in zip(keys, values):
-                            total[name, kind, int(key)] += int(value)
-        if total:
-            yield pa.RecordBatch.from_pylist([{"lang": n, "kind": k, "key": x, "n": v} for (n, k, x), v in total.items()])
-
-    found = in_batches(docs.select("text", F.col("lang").cast("string")), counts, "lang string, kind long, key long, n long")
+                    classes[name] += np.bincount(_CLASSES[part.data[np.repeat(mine, np.diff(part.bounds))]], minlength=N_CLASSES)
+                    words[name].append(np.unique(part.hashes[np.repeat(mine, np.diff(part.word_bounds))], return_counts=True))
+                    if sum(len(k) for k, _ in words[name]) > _HELD_WORDS:
+                        words[name] = [summed_up(words[name])]
+                        if len(words[name][0][0]) > _HELD_WORDS // 2:
+                            yield rows(name, 1, *words.pop(name)[0])
+        for name, found in words.items():
+            yield rows(name, 1, *summed_up(found))
+        for name, n in classes.items():
+            yield rows(name, 0, np.arange(N_CLASSES), n)
+
+    named = docs.select("text", F.col("lang").cast("string")).where("lang is not null")
+    found = in_batches(named, counts, "lang string, kind long, key long, n long")
     summed = found.groupBy("lang", "kind", "key").agg(F.sum("n").alias("n"))
-    words = F.sum(F.when(F.col("kind") == 2, F.col("n"))).over(Window.partitionBy("lang"))
-    rows = (summed.withColumn("words", words).filter(F.expr(f"kind = 0 or kind = 1 and n >= {COMMON_SHARE} * words"))
+    totals = summed.where("kind = 1").groupBy("lang").agg(F.sum("n").alias("words"))
+    rows = (summed.join(totals, "lang", "left").filter(F.expr(f"kind = 0 or n >= {COMMON_SHARE} * words"))
             .select("lang", "kind", "key", F.expr("n / greatest(words, 1)").alias("share"), "n").collect())
     languages = sorted({r["lang"] for r in rows if r["kind"] == 1})
     vocabulary = np.unique(np.array([r["key"] for r in rows if r["kind"] == 1], dtype=np.int64).view(np.uint64))
@@ -114,11 +127,11 @@ def _has_common_words(counts: np.ndarray, references: References, language: str)
     """Whether a text has enough common words of any language that is known by them.
 
     ``counts`` has the text's words by place in the vocabulary, others last.  A text is
-    spared if its own ``language`` is not known by them.
+    spared if its own ``language`` is not known by them, but not for having none.
     """
     usual = 1 - references.words[:, -1]
     known = usual >= MIN_COMMON_WORDS
-    if not any(name == language and k for name, k in zip(references.languages, known)):
+    if not known.any() or language and not any(name == language and k for name, k in zip(references.languages, known)):
         return True
     shares = (references.words[known, :-1] > 0) @ counts[:-1] / counts.sum()
     return bool((shares >= MIN_COMMON_PART * usual[known]).any())

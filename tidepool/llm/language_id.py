@@ -58,14 +58,19 @@ def _subwords(data: np.ndarray) -> Iterator[np.ndarray]:
         yield key
 
 
+def hash_bound(share: float) -> int:
+    """The greatest of the ``share`` smallest 64-bit hashes."""
+    return int(min(1.0, share) * (2 ** 64 - 1)) - 2 ** 63 if share < 1 else 2 ** 63 - 1
+
+
 def _labelled(docs: DataFrame, per_language: int) -> DataFrame:
     """A sample of labelled texts by the hash of their id: about ``per_language`` of each language."""
     known = docs.filter("lang is not null and text is not null")
     counts = {r["lang"]: r["n"] for r in known.groupBy("lang").agg(F.count("*").alias("n")).collect()}
     if not counts:
         return known
-    share = F.create_map(*(F.lit(x) for lang, n in counts.items() for x in (lang, int(min(1, per_language / n) * 1e6))))
-    return known.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share[F.col("lang")])
+    share = F.create_map(*(F.lit(x) for lang, n in counts.items() for x in (lang, hash_bound(per_language / n))))
+    return known.filter(F.xxhash64("doc_id") <= share[F.col("lang")])
 
 
 def _features(sample: DataFrame) -> list[tuple[str, np.ndarray, np.ndarray]]:
@@ -149,17 +154,14 @@ def predict(docs: DataFrame, model: Model) -> DataFrame:
             for first, data, bounds in text_slices(batch["text"]):
                 n = len(bounds) - 1
                 raw, grams = np.zeros((n, len(model.languages))), np.zeros(n)
-                filled = np.flatnonzero(np.diff(bounds))
-                if len(filled) and model.languages:
-                    data_ends = bounds[filled]
-                    gap = np.zeros(len(data), dtype=bool)  # the last bytes of a text start no run into the next text
-                    for back in (1, 2, 3):
-                        gap[np.maximum(bounds[filled + 1] - back, data_ends)] = True
-                    for buckets in _subwords(data):
-                        buckets[gap] = 0
-                        grams[filled] += np.add.reduceat(buckets > 0, data_ends, dtype=np.int64)
+                if model.languages:
+                    apart = np.insert(data, bounds[1:], ord(" "))  # an edge after each text, as in training
+                    starts, edges = bounds[:-1] + np.arange(n), bounds[1:] + np.arange(n)
+                    for buckets in _subwords(apart):
+                        buckets[edges] = 0
+                        grams += np.add.reduceat(buckets > 0, starts, dtype=np.int64)
                         for k in range(len(model.languages)):
-                            raw[filled, k] += np.add.reduceat(model.scores[:, k][buckets], data_ends, dtype=np.float64)
+                            raw[:, k] += np.add.reduceat(model.scores[:, k][buckets], starts, dtype=np.float64)
                 lettered = np.array([any(map(str.isalpha, data[a:b].tobytes().decode())) for a, b in zip(bounds[:-1], bounds[1:])], dtype=bool)
                 if model.languages:
                     chance = _softmax(raw / np.maximum(grams, 1)[:, None] + model.bias)

@@ -8,7 +8,7 @@ then carried out on any number of pieces:
    the fewest sequences that hold every piece.  It is solved by multiplicative
    weights: each length has a price, which falls as patterns cover the length.  A
    knapsack dynamic program finds the most valuable patterns at these prices.
-2. The fractional pattern counts are rounded up as far as the supply of pieces goes,
+2. The fractional pattern counts are rounded as far as the supply of pieces goes,
    and the plan is repeated on what is left; the last few pieces are placed by best fit.
 3. Each piece finds its sequence from its rank among the pieces of its length.
 
@@ -98,22 +98,26 @@ def _best_fit(left: dict[int, int], size: int) -> Patterns:
 
 
 def plan_patterns(histogram: dict[int, int], size: int = SEQUENCE_TOKENS) -> Patterns:
-    """Patterns that hold exactly the pieces of the histogram (number of pieces by length)."""
+    """Patterns that hold exactly the pieces of the histogram (number of pieces by length).
+
+    The linear program plans any number of pieces once, and what is left again as long as it is many.
+    """
     left = {length: n for length, n in histogram.items() if n > 0 and length < size}
     plan: Patterns = Counter({((size, 1),): histogram[size]} if histogram.get(size) else {})
-    while sum(left.values()) > 4 * size:
-        before = sum(left.values())
+    remaining = sum(left.values())
+    while left:
         lengths = np.array(sorted(left))
         counts = np.array([left[n] for n in lengths.tolist()], dtype=np.float64)
         wanted = _fractional(lengths, counts, size)
         for pattern in sorted(wanted, key=lambda p: (-wanted[p], p)):
-            times = min(int(np.ceil(wanted[pattern])), *(left[n] // k for n, k in pattern))
+            times = min(int(wanted[pattern] + 0.5), *(left[n] // k for n, k in pattern))
             if times and size - sum(n * k for n, k in pattern) <= size // 256:
                 plan[pattern] += times
                 for n, k in pattern:
                     left[n] -= times * k
         left = {length: n for length, n in left.items() if n}
-        if sum(left.values()) > 0.7 * before:
+        before, remaining = remaining, sum(left.values())
+        if remaining <= 4 * size or remaining > 0.7 * before:
             break
     return plan + _best_fit_many(left, size)
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import heapq
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,13 +26,24 @@ EVENNESS = 0.7
 
 
 def whole_shares(weights: dict[str, float]) -> dict[str, int]:
-    """Weights as whole numbers of blocks in a period, at least one each; largest remainders round up."""
-    period = max(1000, 20 * len(weights))
-    total = sum(weights.values())
-    spare = period - len(weights)
-    exact = {name: w / total * spare for name, w in weights.items()}
-    shares = {name: 1 + int(x) for name, x in exact.items()}
-    for name in sorted(exact, key=lambda n: (int(exact[n]) - exact[n], n))[:period - sum(shares.values())]:
+    """Weights as whole numbers of blocks in a period, at least one each; largest remainders round up.
+
+    Of many possible periods, the one in which the weights are nearest to whole numbers is taken.
+    So weights in whole parts up to that length are met exactly, however often the period repeats.
+    """
+    shortest = max(1000, 20 * len(weights))
+    parts = np.array(list(weights.values()), dtype=float)
+    parts /= parts.sum()
+    periods = np.arange(shortest, shortest + max(1, min(19 * shortest, 10_000_000 // len(parts))))
+    off = np.zeros(len(periods))
+    for part in parts:
+        whole = np.maximum(np.rint(part * periods), 1)
+        off = np.maximum(off, np.abs(part * periods - whole) / periods)
+    period = int(periods[np.flatnonzero(off <= off.min() + 1e-12)[0]])
+    least = int((parts * period).min() < 1 - 1e-9)  # a source below one block gets one, at the cost of all
+    exact = dict(zip(weights, (parts * (period - least * len(parts))).tolist()))
+    shares = {name: least + int(x + 1e-9) for name, x in exact.items()}
+    for name in sorted(exact, key=lambda n: (shares[n] - exact[n], n))[:period - sum(shares.values())]:
         shares[name] += 1
     return shares
 

@@ -31,7 +31,7 @@ class Ids(NamedTuple):
 
 
 class TextEncoder:
-    """Encodes batches of texts and remembers the ids of up to two million words."""
+    """Encodes batches of texts and remembers the ids of two million words, or of all words of one text if it has more."""
 
     def __init__(self, source: str):
         from tokenizers import Tokenizer
@@ -41,9 +41,11 @@ class TextEncoder:
             raise ValueError("ids of this vocabulary do not fit in two bytes")
         self._forget()
 
-    def _forget(self) -> None:
-        self._hashes = np.zeros(_SLOTS, dtype=np.uint64)  # open addressing; 0 marks a free slot
-        self._entry = np.zeros(_SLOTS, dtype=np.int32)
+    def _forget(self, words: int = 0) -> None:
+        """Start anew with room for at least so many words."""
+        self._slots = max(_SLOTS, 1 << (2 * words).bit_length())
+        self._hashes = np.zeros(self._slots, dtype=np.uint64)  # open addressing; 0 marks a free slot
+        self._entry = np.zeros(self._slots, dtype=np.int32)
         self._starts = np.zeros(1, dtype=np.int64)  # of each entry's ids in _pool, and the end
         self._pool = np.zeros(0, dtype=np.uint16)
         self._parts: dict[str, bytes] = {}
@@ -51,19 +53,19 @@ class TextEncoder:
     def _find(self, hashes: np.ndarray) -> np.ndarray:
         """Entry of each word, -1 if it is new."""
         found = np.full(len(hashes), -1, dtype=np.int64)
-        open_, slots = np.arange(len(hashes)), (hashes % np.uint64(_SLOTS)).astype(np.int64)
+        open_, slots = np.arange(len(hashes)), (hashes % np.uint64(self._slots)).astype(np.int64)
         while len(open_):
             there = self._hashes[slots]
             hit = there == hashes[open_]
             found[open_[hit]] = self._entry[slots[hit]]
             on = ~hit & (there != 0)
-            open_, slots = open_[on], (slots[on] + 1) % _SLOTS
+            open_, slots = open_[on], (slots[on] + 1) % self._slots
         return found
 
     def _insert(self, hashes: np.ndarray) -> None:
         """Give distinct new words the next entries."""
         entries = np.arange(len(hashes)) + len(self._starts) - 1
-        slots = (hashes % np.uint64(_SLOTS)).astype(np.int64)
+        slots = (hashes % np.uint64(self._slots)).astype(np.int64)
         while len(slots):
             free = np.flatnonzero(self._hashes[slots] == 0)
             mine, first = np.unique(slots[free], return_index=True)
@@ -71,7 +73,7 @@ class TextEncoder:
             self._hashes[mine], self._entry[mine] = hashes[placed], entries[placed]
             on = np.ones(len(slots), dtype=bool)
             on[placed] = False
-            hashes, entries, slots = hashes[on], entries[on], (slots[on] + 1) % _SLOTS
+            hashes, entries, slots = hashes[on], entries[on], (slots[on] + 1) % self._slots
 
     def _encoded(self, words: list[str]) -> list[bytes]:
         """Ids of new words; equal letters in another case or before other symbols are encoded once."""
@@ -107,9 +109,9 @@ class TextEncoder:
             if (entries < 0).any():
                 missing = np.flatnonzero(entries < 0)
                 new = missing[np.unique(words.hashes[missing], return_index=True)[1]]
-                if len(self._starts) + len(new) > _SLOTS // 2:
-                    self._forget()
+                if len(self._starts) + len(new) > self._slots // 2:
                     missing, new = np.arange(len(entries)), np.unique(words.hashes, return_index=True)[1]
+                    self._forget(len(new))
                 self._learn(words, new)
                 entries[missing] = self._find(words.hashes[missing])
             starts = self._starts[entries]
