@@ -12,7 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.llm.tables import documents, in_order, stored, total_before
+from tidepool.llm.tables import documents, in_order, total_before
 
 SHINGLE_WORDS = 5
 SKETCH_SIZE = 64
@@ -87,12 +87,11 @@ def fingerprinted_documents(spark: SparkSession, folder: str) -> DataFrame:
     following = ranked.select(F.col("file").alias("next_file"), F.col("row").alias("next_row"), F.pmod(F.col("rank") - 1, F.lit(max(total, 1))).alias("rank"))
     pairs = ranked.join(following, "rank").withColumn("replaced", F.expr("int(n_chars div 3)")).drop("rank")
     heads = (docs.select(F.col("file").alias("next_file"), F.col("row").alias("next_row"), "text").join(pairs, ["next_file", "next_row"])
-             .select("file", "row", "next_file", "next_row", "n_chars", "replaced", F.left("text", "replaced").alias("head")))
+             .select("file", "row", "n_chars", "replaced", F.left("text", "replaced").alias("head"), sketch("text").alias("next_sketch")))
     edited = F.concat(F.left("text", (F.col("n_chars") - F.col("replaced")).cast("int")), "head")
-    rows = stored(docs.join(heads, ["file", "row"])
-                  .select("doc_id", "file", "row", "next_file", "next_row", "n_chars", F.sha2(edited, 256).alias("edited_sha256"),
-                          sketch("text").alias("own"), sketch(edited).alias("changed")), "sketches")
-    after = rows.select(F.col("file").alias("next_file"), F.col("row").alias("next_row"), F.col("own").alias("next_sketch"))
-    return (rows.join(after, ["next_file", "next_row"])
-            .select("doc_id", "n_chars", "edited_sha256", fingerprint("own").alias("fingerprint"), fingerprint("changed").alias("edited_fingerprint"),
-                    resemblance("own", "changed").alias("near_edited"), resemblance("own", "next_sketch").alias("near_next")))
+    rows = (docs.join(heads, ["file", "row"])
+            .select("doc_id", "n_chars", F.sha2(edited, 256).alias("edited_sha256"), "next_sketch",
+                    sketch("text").alias("own"), sketch(edited).alias("changed")))
+    return rows.select("doc_id", "n_chars", "edited_sha256", fingerprint("own").alias("fingerprint"),
+                       fingerprint("changed").alias("edited_fingerprint"), resemblance("own", "changed").alias("near_edited"),
+                       resemblance("own", "next_sketch").alias("near_next"))
