@@ -84,14 +84,16 @@ def fingerprinted_documents(spark: SparkSession, folder: str) -> DataFrame:
     ids = in_order(docs.select("doc_id", "file", "row", F.length("text").cast("long").alias("n_chars")), *order)
     total = ids.count()
     ranked = total_before(ids, [], order, F.lit(1), "rank").drop("part", "doc_id")
-    following = ranked.select(F.col("file").alias("next_file"), F.col("row").alias("next_row"), F.pmod(F.col("rank") - 1, F.lit(max(total, 1))).alias("rank"))
-    pairs = ranked.join(following, "rank").withColumn("replaced", F.expr("int(n_chars div 3)")).drop("rank")
-    heads = (docs.select(F.col("file").alias("next_file"), F.col("row").alias("next_row"), "text").join(pairs, ["next_file", "next_row"])
-             .select("file", "row", "n_chars", "replaced", F.left("text", "replaced").alias("head"), sketch("text").alias("next_sketch")))
+    following = ranked.select("file", "row", F.pmod(F.col("rank") - 1, F.lit(max(total, 1))).alias("rank"))
+    pairs = (ranked.select(F.col("file").alias("edited_file"), F.col("row").alias("edited_row"), "n_chars",
+                           F.expr("int(n_chars div 3)").alias("replaced"), "rank").join(following, "rank").drop("rank"))
+    heads = (docs.join(pairs, ["file", "row"])  # both joins read the same shuffled documents
+             .select(F.col("edited_file").alias("file"), F.col("edited_row").alias("row"), "n_chars", "replaced",
+                     F.col("doc_id").alias("next_id"), F.left("text", "replaced").alias("head"), sketch("text").alias("next_sketch")))
     edited = F.concat(F.left("text", (F.col("n_chars") - F.col("replaced")).cast("int")), "head")
     rows = (docs.join(heads, ["file", "row"])
-            .select("doc_id", "n_chars", F.sha2(edited, 256).alias("edited_sha256"), "next_sketch",
+            .select("doc_id", "n_chars", F.sha2(edited, 256).alias("edited_sha256"), "next_id", "next_sketch",
                     sketch("text").alias("own"), sketch(edited).alias("changed")))
     return rows.select("doc_id", "n_chars", "edited_sha256", fingerprint("own").alias("fingerprint"),
                        fingerprint("changed").alias("edited_fingerprint"), resemblance("own", "changed").alias("near_edited"),
-                       resemblance("own", "next_sketch").alias("near_next"))
+                       resemblance("own", "next_sketch").alias("near_next"), "next_id")
