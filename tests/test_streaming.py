@@ -7,7 +7,7 @@ from tidepool.plans.capture import latest_capture_records
 from tidepool.plans.logs import parse_clicks, product_click_counts, rank_products
 from tidepool.sources import jdbc
 from tidepool.functions.capture import decode_capture
-from tidepool.streaming import capture, counts, lines, windows
+from tidepool.streaming import blacklist, capture, counts, lines, windows
 from tidepool.streaming.sources import table_stream
 
 T0 = dt.datetime(2024, 3, 4, 0, 0, 0)
@@ -253,3 +253,18 @@ def test_probe_job_fills_both_sinks(spark, data_dir, tmp):
     assert rows_of(numbers) == rows_of(once.where("imsi is not null").groupBy("imsi").count())
     winners = latest_capture_records(once).select(*records.columns)
     assert records.count() == winners.count() and records.exceptAll(winners).count() == 0
+
+
+def test_blacklist_grows_with_late_clicks_and_restarts(spark, tmp):
+    # Made-up ad clicks: u1 reaches three clicks a day in the second run, and a late click in the third makes it earlier.
+    src, out = f"{tmp}/src", f"{tmp}/out"
+    click = lambda user, second: (T0 + dt.timedelta(seconds=second), f"1 {user} ad1")
+    listed = spark.createDataFrame([("old", True), ("old", True), ("u2", False)], "user_name string, flag boolean")
+    seen = []
+    for part in ([click("u1", 10), click("u1", 20), click("u2", 5)], [click("u1", 30), click("u1", 40), click("u1", 90_000)],
+                 [click("u1", 15), (T0, "1 u2"), (T0, "1  ad1")]):
+        write_part(spark, src, part)
+        blacklist.block_frequent_clickers(spark.readStream.schema(CLICK_SCHEMA).parquet(src), out, limit=3)
+        seen.append({(r.user_name, r.was_listed, r.blocked_from) for r in blacklist.updated_blacklist(spark, listed, out).collect()})
+    at = lambda second: ("u1", False, T0 + dt.timedelta(seconds=second))
+    assert seen == [{("old", True, None)}, {("old", True, None), at(30)}, {("old", True, None), at(20)}]

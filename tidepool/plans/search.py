@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidepool.functions.text import field, tokens
 from tidepool.operators import search as S
+from tidepool.operators.spelling import suggest_terms
 from tidepool.session import run_dir
 from tidepool.sources.files import read_table
 
@@ -51,6 +53,12 @@ def parts_by_example(spark: SparkSession, folder: str, rows: int = 10) -> DataFr
     return S.search_by_example(parts, example, "p_partkey", rows)
 
 
+def search_spelling(spark: SparkSession, folder: str) -> DataFrame:
+    """A "did you mean" correction for every searched term that occurs in no document."""
+    searched = read_table(spark, folder, "search_log", ["line"]).select(F.explode(tokens(field("line", 1))).alias("term"))
+    return suggest_terms(searched, build_postings(spark, folder).select("term"))
+
+
 SEARCH_BY_EXAMPLE_SQL = """
 SELECT p_partkey, p_name, p_brand, p_size FROM part WHERE p_brand = 'Brand#13' AND p_size = 18
 ORDER BY p_partkey LIMIT 10

@@ -15,7 +15,7 @@ from tidepool.plans.logs import parse_searches
 from tidepool.session import run_dir
 from tidepool.sources import jdbc
 from tidepool.sources.files import read_table
-from tidepool.streaming import capture, counts, lines, windows
+from tidepool.streaming import blacklist, capture, counts, lines, windows
 from tidepool.streaming.sources import landed_topic, table_stream
 
 
@@ -91,15 +91,22 @@ def word_count_running(spark: SparkSession, folder: str) -> DataFrame:
 
 def ad_click_filter(spark: SparkSession, folder: str) -> DataFrame:
     """Ad clicks of users not flagged true in the blacklist, lines unchanged."""
-    blacklist = read_table(spark, folder, "ad_blacklist", ["user_name", "flag"])
-    return lines.filter_blacklisted(table_stream(spark, folder, "ad_click_log"), blacklist,
+    listed = read_table(spark, folder, "ad_blacklist", ["user_name", "flag"])
+    return lines.filter_blacklisted(table_stream(spark, folder, "ad_click_log"), listed,
                                     run_dir(spark, "ad_click_filter"))
 
 
 def ad_click_billing(spark: SparkSession, folder: str) -> DataFrame:
     """Billable and blocked ad clicks per day and ad."""
-    blacklist = read_table(spark, folder, "ad_blacklist", ["user_name", "flag"])
-    return lines.ad_click_billing(table_stream(spark, folder, "ad_click_log"), blacklist, run_dir(spark, "ad_click_billing"))
+    listed = read_table(spark, folder, "ad_blacklist", ["user_name", "flag"])
+    return lines.ad_click_billing(table_stream(spark, folder, "ad_click_log"), listed, run_dir(spark, "ad_click_billing"))
+
+
+def ad_blacklist_update(spark: SparkSession, folder: str) -> DataFrame:
+    """The ad blacklist with the users added who clicked 20 ads or more on one day."""
+    out = run_dir(spark, "ad_blacklist_update")
+    blacklist.block_frequent_clickers(table_stream(spark, folder, "ad_click_log"), out)
+    return blacklist.updated_blacklist(spark, read_table(spark, folder, "ad_blacklist", ["user_name", "flag"]), out)
 
 
 def service_feed_to_db(spark: SparkSession, folder: str) -> DataFrame:
