@@ -57,7 +57,7 @@ OPERATORS = {
     "mixed": source_mixing.mixed,
     "quality": divergence_rules.keep_good,
     "secrets": credential_links.find_secrets,
-    "shards": lambda d: hilbert_shards.shard_rows(hilbert_shards.curve_positions(d, {"n_chars": F.col("n_chars")}), ["curve", "doc_id"]),
+    "shards": lambda d: hilbert_shards.shard_rows(hilbert_shards.curve_positions(d, [F.col("n_chars"), F.col("lang")]), ["curve", "doc_id"]),
     "sketch": lambda d: d.select(bottom_k.sketch("text")),
     "packing": lambda d: pattern_packing.pack(pattern_packing.token_pieces(d, read_tokenizer())),
 }

@@ -11,6 +11,8 @@ import datetime
 import hashlib
 import math
 import re
+import secrets
+import unicodedata
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
@@ -20,8 +22,8 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from tidepool.llm.tables import documents, in_batches
 
-#: Key of the registered job.  Give your own to make pseudonyms that others cannot undo.
-DEFAULT_KEY = "tidepool"
+#: Session setting with the secret key; Spark hides settings of such a name in its logs.
+KEY_SETTING = "tidepool.pseudonyms.secret"
 _ROUNDS = 6
 _DIGITS, _SMALL, _LARGE = "0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _FIRST_DAY, _DAYS = datetime.date(1900, 1, 1).toordinal(), 73_049  # to the end of 2099
@@ -60,9 +62,29 @@ class Permutation:
         return self._through((self._through(value, True) + 1) % self.size, False)
 
 
+def secret_key(spark: SparkSession) -> str:
+    """The session's secret key.
+
+    Set it to get the same pseudonyms in every run.  Otherwise the session gets a random key,
+    so values stay linked within it and nobody can undo the pseudonyms afterwards.
+    """
+    key = spark.conf.get(KEY_SETTING, None) or spark.sparkContext.getConf().get(KEY_SETTING, None)
+    if not key:
+        key = secrets.token_hex(32)
+        spark.conf.set(KEY_SETTING, key)
+    return key
+
+
+@lru_cache(maxsize=10_000)
+def _letters_like(letter: str) -> str:
+    """For a letter beyond a-z, those of the same case among the 256 characters of its part of Unicode."""
+    first, kind = ord(letter) & ~255, unicodedata.category(letter)
+    return "".join(c for c in map(chr, range(max(first, 128), first + 256)) if unicodedata.category(c) == kind)
+
+
 def permute_characters(text: str, key: str, kinds: tuple[str, ...] = (_DIGITS, _SMALL, _LARGE)) -> str:
-    """Permute a text's characters, each within its kind (digits, small and capital letters); others stay."""
-    kinds = [next((k for k in kinds if c in k), "") for c in text]
+    """Permute a text's characters, each within its kind (digits, small and capital letters of a script); others stay."""
+    kinds = [next((k for k in kinds if c in k), _letters_like(c) if c > "\x7f" and c.isalpha() else "") for c in text]
     value = size = 0
     for c, kind in zip(text, kinds):
         if kind:
@@ -155,11 +177,18 @@ def _email(text: str, key: str) -> str:
     return f"{permute_characters(name, key)}@{permute_characters(site, key)}.{top}"
 
 
+#: Country calling codes of one and two digits; all others have three.
+_COUNTRY = r"(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
+_PREFIX = re.compile(rf"(?:(?:\+|00){_COUNTRY}[ ./-]?)?(?:\(0\)|\(?0(?=[1-9]))?")
+
+
 def _phone(text: str, key: str) -> str:
-    """All digits but those of the country code and a leading zero."""
-    code = re.match(r"(?:\+|00)\d{1,3}(?=[ ()./-])|\(?0(?=[1-9])", text)
-    head = code[0] if code else ""
-    return head + permute_characters(text[len(head):], key)
+    """All digits but those of the country code and a leading zero.
+
+    They are permuted without what separates them, so a number has one pseudonym however it is written.
+    """
+    start = _PREFIX.match(text).end()
+    return text[:start] + _in_place(text[start:], permute_characters("".join(c for c in text[start:] if c in _DIGITS), key))
 
 
 #: Phone numbers after the country code: an area code, then groups of digits.
@@ -221,11 +250,13 @@ def replace_personal(text: str, key: str) -> tuple[str, int]:
     return "".join([*pieces, text[at:]]), len(found)
 
 
-def pseudonymised(docs: DataFrame, key: str = DEFAULT_KEY, count: str | None = None) -> DataFrame:
+def pseudonymised(docs: DataFrame, key: str | None = None, count: str | None = None) -> DataFrame:
     """All documents with their columns, personal data in ``text`` replaced; null stays null.
 
-    ``count`` names a further column for the number of replacements.
+    Without a ``key``, the session's secret key is used.  ``count`` names a further column for the number of replacements.
     """
+    key = key or secret_key(docs.sparkSession)
+
     def replace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             done = [(None, 0) if t is None else replace_personal(t, key) for t in batch["text"].to_pylist()]
