@@ -7,7 +7,8 @@ from tidepool.plans.capture import latest_capture_records
 from tidepool.plans.logs import parse_clicks, product_click_counts, rank_products
 from tidepool.sources import jdbc
 from tidepool.functions.capture import decode_capture
-from tidepool.streaming import blacklist, capture, counts, lines, windows
+from tidepool.streaming import blacklist, capture, counts, lines, positions, windows
+from tidepool.streaming.runner import batch_folder_writer, read_batches, run_stream
 from tidepool.streaming.sources import table_stream
 
 T0 = dt.datetime(2024, 3, 4, 0, 0, 0)
@@ -144,6 +145,20 @@ def test_capture_stream_counts_lagging_partitions(spark, data_dir, tmp):
     assert rows_of(capture.imsi_running_count(stream(), f"{tmp}/counts")) == want
 
 
+def test_positions_seen_take_little_state(spark, tmp):
+    """Made-up topic of 200,000 offsets in four files: each redelivers rows of earlier ones, and state is a row a block."""
+    rows = spark.range(200_000).select((F.col("id") % 2).cast("int").alias("kafka_partition"), F.expr("id div 2").alias("kafka_offset"))
+    for i in range(4):
+        part = rows.where(F.expr(f"kafka_offset div 25000 = {i} or kafka_offset % 1000 = 7 and kafka_offset < {i * 25000}"))
+        part.unionByName(part.where("kafka_offset % 500 = 3")).coalesce(1).write.mode("append").parquet(f"{tmp}/topic")
+    topic = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", 1).parquet(f"{tmp}/topic")
+    query = run_stream(positions.unique_positions(topic), f"{tmp}/_checkpoint", batch_folder_writer(f"{tmp}/out"))
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 2 * 4
+    got = read_batches(spark, f"{tmp}/out")
+    assert got.select("batch_id").distinct().count() == 4
+    assert got.count() == 200_000 and got.drop("batch_id").exceptAll(rows).count() == 0
+
+
 def test_each_window_is_written_once_when_complete(spark, tmp):
     """Made-up clicks every 7 s: a window comes when the stream is past its delay, and again only for a late click."""
     report, out = windows.hot_products(), f"{tmp}/out"
