@@ -97,3 +97,27 @@ def test_failed_load_leaves_the_old_cells(spark, tmp):
     assert sorted(map(tuple, spark.read.parquet(path).collect())) == before
     C.write_sorted_cells(spark.read.parquet(path).where("row_key = 'r0'"), path)  # even from the cells that it replaces
     assert sorted(map(tuple, spark.read.parquet(path).collect())) == before[:5]
+
+
+def rows_read(df):
+    """Rows that a query's scan gave after skipping parts of its files."""
+    df.sparkSession.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        run = df._jdf.queryExecution()
+        run.toRdd().count()
+        return run.executedPlan().collectLeaves().head().metrics().apply("numOutputRows").value()
+    finally:
+        df.sparkSession.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def test_look_up_of_few_keys_skips_most_rows(spark, tmp):
+    """Made-up rows with even numbers as keys, so that odd ones are missing within every file's range."""
+    key = lambda n: f"row{n:012d}"
+    rows = spark.range(0, 400_000, 2).select(F.format_string("row%012d", "id").alias("row_key"), F.lit("f").alias("family"),
+                                             F.lit("q").alias("qualifier"), F.lit(1).cast("long").alias("version"), F.encode(F.col("id").cast("string"), "UTF-8").alias("value"))
+    C.write_sorted_cells(rows, f"{tmp}/cells")
+    stored = spark.read.parquet(f"{tmp}/cells")
+    got = C.get_cells(stored, [key(70_000), key(70_000), key(300_002), key(300_001)])
+    assert sorted(r.row_key for r in got.collect()) == [key(70_000), key(300_002)]
+    assert 2 <= rows_read(stored.where(F.col("row_key").isin(key(70_000), key(300_002)))) <= 50_000
+    assert rows_read(stored.where(F.col("row_key").isin(key(70_001)))) == 0

@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 
 from tidepool.sources.files import replace_folder
 
+#: Writer options for Bloom filters of row keys, sized by the keys of each row group.
+KEY_FILTER = {"parquet.bloom.filter.enabled#row_key": "true", "parquet.bloom.filter.adaptive.enabled": "true"}
 CELL_COLUMNS = ("row_key", "family", "qualifier", "version", "value")
 
 
@@ -106,18 +108,22 @@ def cells_to_rows(cells: DataFrame, fields: dict[str, tuple[str, str, str]]) ->
     return wide.select(*out)
 
 
-def get_cells(cells: DataFrame, keys: DataFrame, family: str | None = None,
+def get_cells(cells: DataFrame, keys: DataFrame | Sequence[str], family: str | None = None,
               qualifiers: Iterable[str] | None = None) -> DataFrame:
-    """Newest cells of the row keys listed in ``keys`` (column ``row_key``).
+    """Newest cells of the row keys in ``keys``: a table with column ``row_key``, or a short list of texts.
 
-    A key listed twice gives its cells once; unknown keys give nothing.
+    A key listed twice gives its cells once; unknown keys give nothing.  A list is pushed into the
+    scan, which then reads only those parts of sorted cell files (:func:`write_sorted_cells`) that may hold a key.
     """
     picked = cells
     if family is not None:
         picked = picked.where(F.col("family") == family)
     if qualifiers:
         picked = picked.where(F.col("qualifier").isin(list(qualifiers)))
-    picked = picked.join(keys.select("row_key").distinct(), "row_key", "left_semi")
+    if isinstance(keys, DataFrame):
+        picked = picked.join(keys.select("row_key").distinct(), "row_key", "left_semi")
+    else:
+        picked = picked.where(F.col("row_key").isin(list(keys)))
     return latest_cells(picked)
 
 
@@ -208,7 +214,9 @@ def row_count(cells: DataFrame, out: str = "row_count") -> DataFrame:
 def write_sorted_cells(cells: DataFrame, path: str) -> None:
     """Replace ``path`` with cell files range-partitioned and sorted by row key, family, qualifier.
 
-    Sorted files let later key-range scans skip row groups by their statistics.  The old cells stay
+    Sorted files let later key-range scans skip row groups by their statistics, and Bloom filters
+    let look-ups skip those that lack a key within their range.  The old cells stay
     readable until the new ones are written whole, see :func:`replace_folder`.
     """
-    replace_folder(cells.repartitionByRange("row_key").sortWithinPartitions("row_key", "family", "qualifier", "version"), path)
+    ordered = cells.repartitionByRange("row_key").sortWithinPartitions("row_key", "family", "qualifier", "version")
+    replace_folder(ordered, path, KEY_FILTER)

@@ -115,8 +115,8 @@ def cast_fields(df: DataFrame, types: dict[str, str], trim: bool = True) -> Data
     return df.select(*out)
 
 
-def replace_folder(df: DataFrame, path: str) -> None:
-    """Write a Parquet table beside ``path``, then switch it into place.
+def replace_folder(df: DataFrame, path: str, options: dict[str, str] | None = None) -> None:
+    """Write a Parquet table (with the given writer options) beside ``path``, then switch it into place.
 
     A failed write leaves the old table as it was.  The old table is never deleted: it is
     moved to ``<path>.replaced-<time>``, for readers that are still at it, and can be removed later.
@@ -124,7 +124,7 @@ def replace_folder(df: DataFrame, path: str) -> None:
     spark, path = df.sparkSession, path.rstrip("/")
     stamp = time.time_ns()
     written, replaced = (f"{path}.{state}-{stamp}" for state in ("new", "replaced"))
-    df.write.parquet(written)
+    df.write.options(**(options or {})).parquet(written)
     jvm = spark.sparkContext._jvm
     target, new, old = (jvm.org.apache.hadoop.fs.Path(p) for p in (path, written, replaced))
     files = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
