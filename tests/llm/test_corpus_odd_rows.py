@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 import corpus_pipeline
-from tidepool.llm import bottom_k, divergence_rules, language_id, pattern_packing, source_mixing, tokens
+from tidepool.llm import bottom_k, divergence_rules, language_id, pattern_packing, source_mixing, tokens, words
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -41,10 +41,10 @@ def test_a_sample_share_is_never_nothing():
 
 
 def test_single_words_are_told_apart(spark):
-    words = {"xx": ["the", "with", "house"], "yy": ["der", "und", "haus"]}
-    docs = [(k, words[lang][k % 3], lang) for k in range(300) for lang in words]
+    known = {"xx": ["the", "with", "house"], "yy": ["der", "und", "haus"]}
+    docs = [(k, known[lang][k % 3], lang) for k in range(300) for lang in known]
     labelled = spark.createDataFrame(docs, "doc_id long, text string, lang string")
-    found = language_id.predict(spark.createDataFrame([(k, w) for k, w in enumerate(sum(words.values(), []))], "doc_id long, text string").coalesce(1),
+    found = language_id.predict(spark.createDataFrame([(k, w) for k, w in enumerate(sum(known.values(), []))], "doc_id long, text string").coalesce(1),
                                 language_id.train(labelled))
     assert [r.lang_pred for r in sorted(found.collect())] == ["xx"] * 3 + ["yy"] * 3
 
@@ -69,9 +69,19 @@ def test_a_text_with_more_words_than_the_table(monkeypatch):
     assert small == [ids.ids.tolist() for ids in tokens.TextEncoder(source).encode(texts, 0)]
 
 
+def test_long_texts_are_hashed_in_parts(monkeypatch):
+    texts = pa.array(["a  bc\tdéf " * 40, "x" * 300 + " y " + "z" * 100, " " * 90, "", None, "w " * 31 + "w"])
+    whole = [part.hashes.tolist() for part in words.hashed_words(texts)]
+    monkeypatch.setattr(words, "SLICE_BYTES", 16)
+    parts = list(words.hashed_words(texts))
+    assert len(parts) > 1 and sum((p.hashes.tolist() for p in parts), []) == sum(whole, [])
+    found = [p.data[a:b].tobytes().decode() for p in parts for a, b in zip(p.starts, p.ends)]
+    assert found == " ".join(t or "" for t in texts.to_pylist()).split()
+
+
 def test_references_do_not_depend_on_partitions(spark):
-    words = "the of and to in that it for was with".split()
-    docs = [(k, " ".join([*words[k % 7:], f"rare{k}", "###", "junk"]), "xx" if k % 3 else "yy", None, None) for k in range(60)]
+    common = "the of and to in that it for was with".split()
+    docs = [(k, " ".join([*common[k % 7:], f"rare{k}", "###", "junk"]), "xx" if k % 3 else "yy", None, None) for k in range(60)]
     docs += [(k, "$$$ ### " * 50, None, None, None) for k in range(100, 110)]
     one, many = (divergence_rules.language_references(spark.createDataFrame(docs, SCHEMA).repartition(n)) for n in (1, 40))
     assert one.languages == many.languages == ["xx", "yy"]

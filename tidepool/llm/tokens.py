@@ -31,7 +31,7 @@ class Ids(NamedTuple):
 
 
 class TextEncoder:
-    """Encodes batches of texts and remembers the ids of two million words, or of all words of one text if it has more."""
+    """Encodes batches of texts and remembers the ids of up to two million words."""
 
     def __init__(self, source: str):
         from tokenizers import Tokenizer
@@ -41,11 +41,9 @@ class TextEncoder:
             raise ValueError("ids of this vocabulary do not fit in two bytes")
         self._forget()
 
-    def _forget(self, words: int = 0) -> None:
-        """Start anew with room for at least so many words."""
-        self._slots = max(_SLOTS, 1 << (2 * words).bit_length())
-        self._hashes = np.zeros(self._slots, dtype=np.uint64)  # open addressing; 0 marks a free slot
-        self._entry = np.zeros(self._slots, dtype=np.int32)
+    def _forget(self) -> None:
+        self._hashes = np.zeros(_SLOTS, dtype=np.uint64)  # open addressing; 0 marks a free slot
+        self._entry = np.zeros(_SLOTS, dtype=np.int32)
         self._starts = np.zeros(1, dtype=np.int64)  # of each entry's ids in _pool, and the end
         self._pool = np.zeros(0, dtype=np.uint16)
         self._parts: dict[str, bytes] = {}
@@ -53,19 +51,19 @@ class TextEncoder:
     def _find(self, hashes: np.ndarray) -> np.ndarray:
         """Entry of each word, -1 if it is new."""
         found = np.full(len(hashes), -1, dtype=np.int64)
-        open_, slots = np.arange(len(hashes)), (hashes % np.uint64(self._slots)).astype(np.int64)
+        open_, slots = np.arange(len(hashes)), (hashes % np.uint64(_SLOTS)).astype(np.int64)
         while len(open_):
             there = self._hashes[slots]
             hit = there == hashes[open_]
             found[open_[hit]] = self._entry[slots[hit]]
             on = ~hit & (there != 0)
-            open_, slots = open_[on], (slots[on] + 1) % self._slots
+            open_, slots = open_[on], (slots[on] + 1) % _SLOTS
         return found
 
     def _insert(self, hashes: np.ndarray) -> None:
         """Give distinct new words the next entries."""
         entries = np.arange(len(hashes)) + len(self._starts) - 1
-        slots = (hashes % np.uint64(self._slots)).astype(np.int64)
+        slots = (hashes % np.uint64(_SLOTS)).astype(np.int64)
         while len(slots):
             free = np.flatnonzero(self._hashes[slots] == 0)
             mine, first = np.unique(slots[free], return_index=True)
@@ -73,7 +71,7 @@ class TextEncoder:
             self._hashes[mine], self._entry[mine] = hashes[placed], entries[placed]
             on = np.ones(len(slots), dtype=bool)
             on[placed] = False
-            hashes, entries, slots = hashes[on], entries[on], (slots[on] + 1) % self._slots
+            hashes, entries, slots = hashes[on], entries[on], (slots[on] + 1) % _SLOTS
 
     def _encoded(self, words: list[str]) -> list[bytes]:
         """Ids of new words; equal letters in another case or before other symbols are encoded once."""
@@ -94,31 +92,37 @@ class TextEncoder:
 
     def _learn(self, words: Words, new: np.ndarray) -> None:
         """Remember new words; ``new`` has one position of each in ``words``."""
-        raw = words.data.tobytes()
-        ids = self._encoded([raw[a:b].decode() for a, b in zip(words.starts[new].tolist(), words.ends[new].tolist())])
+        spans = zip(words.starts[new].tolist(), words.ends[new].tolist())
+        ids = self._encoded([words.data[a:b].tobytes().decode() for a, b in spans])
         self._insert(words.hashes[new])
         lengths = np.fromiter(map(len, ids), dtype=np.int64, count=len(ids)) // 2
         self._starts = np.concatenate([self._starts, self._starts[-1] + np.cumsum(lengths)])
         self._pool = np.concatenate([self._pool, np.frombuffer(b"".join(ids), dtype="<u2")])
 
+    def _ids(self, words: Words, at: int, to: int) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of a range of words in a row, and how many each word has."""
+        hashes = words.hashes[at:to]
+        entries = self._find(hashes)
+        if (entries < 0).any():
+            missing = np.flatnonzero(entries < 0)
+            new = missing[np.unique(hashes[missing], return_index=True)[1]]
+            if len(self._starts) + len(new) > _SLOTS // 2:
+                missing, new = np.arange(len(entries)), np.unique(hashes, return_index=True)[1]
+                self._forget()
+            self._learn(words, new + at)
+            entries[missing] = self._find(hashes[missing])
+        starts = self._starts[entries]
+        lengths = self._starts[entries + 1] - starts
+        ends = np.cumsum(lengths)
+        return self._pool[np.arange(lengths.sum()) + np.repeat(starts - ends + lengths, lengths)], lengths
+
     def encode(self, texts: pa.Array, end: int) -> Iterator[Ids]:
         """Ids of all texts, slice by slice, each text's followed by ``end``; a null counts as empty."""
         for words in hashed_words(texts):
             words.hashes[words.hashes == 0] = 1
-            entries = self._find(words.hashes)
-            if (entries < 0).any():
-                missing = np.flatnonzero(entries < 0)
-                new = missing[np.unique(words.hashes[missing], return_index=True)[1]]
-                if len(self._starts) + len(new) > self._slots // 2:
-                    missing, new = np.arange(len(entries)), np.unique(words.hashes, return_index=True)[1]
-                    self._forget(len(new))
-                self._learn(words, new)
-                entries[missing] = self._find(words.hashes[missing])
-            starts = self._starts[entries]
-            ends = np.cumsum(self._starts[entries + 1] - starts)
-            before = np.r_[0, ends]
-            ids = self._pool[np.arange(before[-1]) + np.repeat(starts - before[:-1], np.diff(before))]
-            bounds = before[words.word_bounds]
+            step = _SLOTS // 8  # a text with more words takes several steps, and the table has room for each
+            ids, lengths = map(np.concatenate, zip(*(self._ids(words, at, at + step) for at in range(0, max(len(words.hashes), 1), step))))
+            bounds = np.r_[0, np.cumsum(lengths)][words.word_bounds]
             yield Ids(words.first, np.insert(ids, bounds[1:], end), bounds + np.arange(len(bounds)))
 
 

@@ -2,7 +2,7 @@
 
 A word is a run of bytes other than space, tab, line feed, vertical tab, form feed
 and carriage return.  Texts are taken in slices of a megabyte, so memory does
-not grow with the batch; a longer text is a slice of its own.
+not grow with the batch; a longer text is a slice of its own, and its words are hashed part by part.
 """
 
 from __future__ import annotations
@@ -58,32 +58,55 @@ def text_slices(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]
         at = to
 
 
+def _parts(data: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Ranges of about a slice's size that end at white space; texts of a usual slice are one range."""
+    at = 0
+    while len(bounds) == 2 and len(data) - at > 2 * SLICE_BYTES:
+        to = at + SLICE_BYTES
+        while to < len(data) and not (space := SPACE[data[to:to + SLICE_BYTES]]).any():
+            to += SLICE_BYTES
+        if to >= len(data):
+            break
+        to += int(space.argmax())
+        yield at, to
+        at = to
+    yield at, len(data)
+
+
+def _hashed(data: np.ndarray, edges: np.ndarray, powers: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end and hash of each word; no word goes on over one of the ``edges``."""
+    inside = ~SPACE[data]
+    begins = inside.copy()
+    begins[1:] &= ~inside[:-1]
+    begins[edges] = inside[edges]
+    starts = np.flatnonzero(begins)
+    last = inside.copy()
+    last[:-1] &= ~inside[1:] | begins[1:]
+    ends = np.flatnonzero(last) + 1
+    if not len(starts):
+        return starts, ends, np.zeros(0, dtype=np.uint64)
+    place = np.arange(len(data), dtype=np.int64)
+    place -= np.repeat(np.r_[0, starts], np.diff(np.r_[0, starts, len(data)]))
+    place[~inside] = 0
+    if (longest := int(place.max()) + 1) > len(powers):
+        powers = _powers(longest)
+    worth = powers[place]
+    worth *= (data.astype(np.uint64) + np.uint64(1)) * inside
+    return starts, ends, mix(np.add.reduceat(worth, starts))
+
+
 def hashed_words(texts: pa.Array, lower: bool = False) -> Iterator[Words]:
     """Word hashes of all texts, slice by slice; with ``lower``, A-Z count as a-z."""
     powers = _powers(256)
     for first, data, bounds in text_slices(texts):
         if lower:
             data = LOWER[data]
-        inside = ~SPACE[data]
-        begins = inside.copy()
-        begins[1:] &= ~inside[:-1]
         edges = bounds[:-1][bounds[:-1] < len(data)]
-        begins[edges] = inside[edges]
-        starts = np.flatnonzero(begins)
-        last = inside.copy()
-        last[:-1] &= ~inside[1:] | begins[1:]
-        ends = np.flatnonzero(last) + 1
-        if len(starts):
-            place = np.arange(len(data), dtype=np.int64)
-            place -= np.repeat(np.r_[0, starts], np.diff(np.r_[0, starts, len(data)]))
-            place[~inside] = 0
-            if (longest := int(place.max()) + 1) > len(powers):
-                powers = _powers(2 * longest)
-            worth = powers[place]
-            worth *= (data.astype(np.uint64) + np.uint64(1)) * inside
-            hashes = mix(np.add.reduceat(worth, starts))
-        else:
-            hashes = np.zeros(0, dtype=np.uint64)
+        found = []
+        for at, to in _parts(data, bounds):
+            starts, ends, hashes = _hashed(data[at:to], edges if at == 0 else edges[:0], powers)
+            found.append((starts + at, ends + at, hashes))
+        starts, ends, hashes = found[0] if len(found) == 1 else map(np.concatenate, zip(*found))
         yield Words(first, data, bounds, starts, ends, hashes, np.searchsorted(starts, bounds))
 
 
