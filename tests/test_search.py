@@ -24,13 +24,22 @@ def test_postings_need_no_shuffle(spark):
     assert "Exchange" not in plan
 
 
-def test_update_postings_equals_rebuild(spark):
-    docs = corpus(spark)
-    upserts = spark.createDataFrame([(3, "new text"), (6, "brand new")], "doc_id long, text string")
-    deletes = spark.createDataFrame([(1,), (6,)], "doc_id long")
-    updated = S.update_postings(S.build_postings(docs), upserts, deletes)
-    final = docs.join(upserts.select("doc_id"), "doc_id", "left_anti").unionByName(upserts).join(deletes, "doc_id", "left_anti")
-    assert sorted(tuple(r) for r in updated.collect()) == sorted(tuple(r) for r in S.build_postings(final).collect())
+def test_updated_index_equals_rebuild(spark, tmp):
+    """Two updates in a row: replaced, new, emptied, deleted and returning documents."""
+    table = lambda rows: spark.createDataFrame(rows, "doc_id long, text string")
+    ids = lambda *n: spark.createDataFrame([(i,) for i in n], "doc_id long")
+    docs, path = dict(TEXTS), f"{tmp}/index"
+    S.write_index(corpus(spark), path)
+    for upserts, deletes in [({3: "new data text", 6: "brand new"}, (1, 6, 99)), ({1: "data is back", 2: None, 3: "newer data"}, (4,))]:
+        updated = S.update_index(table(list(upserts.items())), ids(*deletes), path)
+        docs = {i: text for i, text in (docs | upserts).items() if i not in deletes}
+        rebuilt = S.write_index(table(list(docs.items())), f"{tmp}/rebuilt-{len(upserts)}")
+        rows = lambda index: sorted(map(tuple, index.collect()), key=str)
+        assert rows(updated) == rows(rebuilt)
+        assert rows(S.bm25_search(updated, ["data"])) == rows(S.bm25_search(rebuilt, ["data"]))
+    last = spark.read.parquet(path).where(F.col("segment") == spark.read.parquet(path).agg(F.max("segment")).scalar())
+    assert {r.doc_id for r in last.collect()} == {1, 2, 3, 4}
+    assert rows(S.merge_index(spark, path, f"{tmp}/merged")) == rows(rebuilt)
 
 
 def test_bm25_matches_brute_force(spark, tmp):

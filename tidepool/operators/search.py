@@ -9,9 +9,10 @@ from __future__ import annotations
 
 import math
 import re
+import time
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.functions.text import tokens
@@ -47,6 +48,10 @@ def build_postings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     return _term_rows(docs, id_col, text_col).where("term is not null")
 
 
+def _write_segment(rows: DataFrame, path: str, segment: int) -> None:
+    rows.hint("rebalance", "term").sortWithinPartitions("term").write.parquet(f"{path}/segment={segment}")
+
+
 def write_index(docs: DataFrame, path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Tokenise once, write the postings under ``path`` and return them read back.
 
@@ -54,23 +59,36 @@ def write_index(docs: DataFrame, path: str, id_col: str = "doc_id", text_col: st
     counted.  A term's rows lie together in one file, or in a few if there are very many, and
     in order: a search for a few terms skips all other rows by the files' statistics.
     """
-    rows = _term_rows(docs, id_col, text_col).hint("rebalance", "term")
-    rows.sortWithinPartitions("term").write.parquet(path)
-    return docs.sparkSession.read.parquet(path)
+    _write_segment(_term_rows(docs, id_col, text_col), path, 0)
+    return read_index(docs.sparkSession, path)
 
 
-def update_postings(postings: DataFrame, upserts: DataFrame, deletes: DataFrame,
-                    id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Apply upserted documents (replaced whole) and then deleted ids to postings.
+def update_index(upserts: DataFrame, deletes: DataFrame, path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Apply upserted documents (replaced whole) and then deleted ids to an index, and return it.
 
-    The result equals :func:`build_postings` over the final document set.
+    Only the changed documents are tokenised and written, as a new segment that replaces
+    their rows in older ones; a deleted document leaves a row without a length.  An update that
+    failed half-way can be run again.  :func:`merge_index` joins many segments.
     """
-    deleted = deletes.select(F.col(id_col).alias("doc_id")).distinct()
-    changed = upserts.select(F.col(id_col).alias("doc_id")).unionByName(deleted).distinct()
-    kept = postings.join(changed, "doc_id", "left_anti")
-    fresh = build_postings(upserts.join(deleted.withColumnRenamed("doc_id", id_col), id_col, "left_anti"),
-                           id_col, text_col)
-    return kept.unionByName(fresh)
+    deleted = deletes.select(id_col).distinct()
+    fresh = _term_rows(upserts.join(deleted, id_col, "left_anti"), id_col, text_col)
+    gone = deleted.select(F.col(id_col).alias("doc_id"), *(F.lit(None).cast(fresh.schema[c].dataType).alias(c) for c in fresh.columns[1:]))
+    _write_segment(fresh.unionByName(gone), path, time.time_ns())
+    return read_index(upserts.sparkSession, path)
+
+
+def read_index(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of an index: those of the last segment that has the document, unless it was deleted there."""
+    rows = spark.read.parquet(path)
+    changed = rows.where("term is null and segment > 0").groupBy("doc_id").agg(F.max("segment").alias("newest"))
+    return (rows.join(changed, "doc_id", "left").where("segment >= coalesce(newest, 0) and doc_length is not null")
+            .select("doc_id", "term", "tf", "doc_length"))
+
+
+def merge_index(spark: SparkSession, path: str, merged: str) -> DataFrame:
+    """Write the current rows of an index as one segment to the new folder ``merged``."""
+    _write_segment(read_index(spark, path), merged, 0)
+    return read_index(spark, merged)
 
 
 def term_filter(col: str | Column, term: str) -> Column:
@@ -120,7 +138,7 @@ def common_terms(index: DataFrame, k: int) -> list[str]:
 def bm25_search(index: DataFrame, terms: Sequence[str], start: int = 0, rows: int = 10) -> DataFrame:
     """Rank documents holding every query term by BM25; rows ``start+1 .. start+rows``.
 
-    ``index`` comes from :func:`write_index`; ``terms`` are lower-cased tokens.  Returns
+    ``index`` comes from :func:`read_index`; ``terms`` are lower-cased tokens.  Returns
     ``position, doc_id, score`` ordered by score descending, then doc_id.  Only the rows of
     the query's terms are read, and one count per term reaches the driver.
     """
