@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 import corpus_pipeline
-from tidepool.llm import bottom_k, divergence_rules, language_id, pattern_packing, source_mixing, tokens, words
+from tidepool.llm import bottom_k, divergence_rules, language_id, pattern_packing, source_mixing, tables, tokens, words
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -88,6 +88,21 @@ def test_references_do_not_depend_on_partitions(spark):
     assert all(np.array_equal(a, b) for a, b in zip(one[:3], many[:3]))
 
 
+def test_only_words_that_may_be_common_leave_a_task(spark, monkeypatch):
+    docs = spark.createDataFrame([(k, " ".join(["common"] + [f"rare{k}x{i}" for i in range(100)]), "xx", None, None) for k in range(60)], SCHEMA).coalesce(2)
+    sent, run = [], divergence_rules.in_batches
+    monkeypatch.setattr(divergence_rules, "in_batches", lambda *args: sent.append(run(*args)) or sent[-1])
+    references = divergence_rules.language_references(docs)
+    assert len(references.vocabulary) == 1 and references.words[0].tolist() == [60 / 6060, 1 - 60 / 6060]
+    assert sum(df.count() for df in sent) < 100
+
+
+def test_a_worker_keeps_values_for_one_job_only():
+    made = []
+    task = lambda batches: (tables.kept("table", lambda: made.append(1) or len(made)) for _ in batches)
+    assert [list(tables.run_task(job, task, iter("ab"))) for job in ("first", "first", "second")] == [[1, 1], [1, 1], [2, 2]]
+
+
 @pytest.mark.parametrize("weights", [{"a": 1, "b": 1, "c": 1}, {"a": 1000, "b": 1}, {"a": 0.5, "b": 0.3, "c": 0.2}])
 def test_mix_follows_given_weights_over_many_periods(weights):
     order, seen, total = source_mixing.period_order(source_mixing.whole_shares(weights)), Counter(), sum(weights.values())

@@ -45,7 +45,8 @@ _CLASSES[ord("A"):ord("Z") + 1] = 1
 _CLASSES[ord("a"):ord("z") + 1] = 0
 _CLASSES[128:] = 0
 N_CLASSES = 6
-_HELD_WORDS = 2_000_000
+#: Words of a language that a task holds, about, before it looks for the common ones among them.
+_HELD_WORDS = 500_000
 
 
 class References(NamedTuple):
@@ -57,57 +58,81 @@ class References(NamedTuple):
     languages: list[str]
 
 
+def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, np.ndarray, np.ndarray]]:
+    """Bytes and word hashes of each language's texts, slice by slice."""
+    for batch in batches:
+        names = np.array(batch["lang"].to_pylist(), dtype=object)
+        for part in hashed_words(batch["text"]):
+            own = names[part.first:part.first + len(part.bounds) - 1]
+            for name in dict.fromkeys(own):
+                mine = own == name
+                yield name, part.data[np.repeat(mine, np.diff(part.bounds))], part.hashes[np.repeat(mine, np.diff(part.word_bounds))]
+
+
+def _rows(name: str, kind: int, keys: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pydict({"lang": pa.array([name]).take(pa.array(np.zeros(len(keys), dtype=np.int64))),
+                                       "kind": np.full(len(keys), kind), "key": keys.view(np.int64), "n": n})
+
+
 def language_references(docs: DataFrame) -> References:
     """Histograms of each language over all its documents; texts without a language give none.
 
     Every word of every text counts, so the references do not depend on how rows are dealt.
-    What reaches the driver is bounded by the number of languages: at most
-    ``1 / COMMON_SHARE`` words and six classes each.
+    A word that is common in a language is common in some part of its texts.  So a first pass
+    finds the words common in any part, at most ``1 / COMMON_SHARE`` each, and a second
+    counts these over all texts.  No other word leaves its task.
     """
-    def summed_up(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-        keys, place = np.unique(np.concatenate([k for k, _ in parts]), return_inverse=True)
-        return keys, np.bincount(place, np.concatenate([n for _, n in parts]), len(keys)).astype(np.int64)
-
-    def rows(name: str, kind: int, keys: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_pydict({"lang": pa.array([name]).take(pa.array(np.zeros(len(keys), dtype=np.int64))),
-                                           "kind": np.full(len(keys), kind), "key": keys.view(np.int64), "n": n})
-
-    def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def common_somewhere(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         classes: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(N_CLASSES, dtype=np.int64))
         words: dict[str, list[tuple[np.ndarray, np.ndarray]]] = defaultdict(list)
-        for batch in batches:
-            names = np.array(batch["lang"].to_pylist(), dtype=object)
-            for part in hashed_words(batch["text"]):
-                own = names[part.first:part.first + len(part.bounds) - 1]
-                for name in dict.fromkeys(own):
-                    mine = own == name
-                    classes[name] += np.bincount(_CLASSES[part.data[np.repeat(mine, np.diff(part.bounds))]], minlength=N_CLASSES)
-                    words[name].append(np.unique(part.hashes[np.repeat(mine, np.diff(part.word_bounds))], return_counts=True))
-                    if sum(len(k) for k, _ in words[name]) > _HELD_WORDS:
-                        words[name] = [summed_up(words[name])]
-                        if len(words[name][0][0]) > _HELD_WORDS // 2:
-                            yield rows(name, 1, *words.pop(name)[0])
-        for name, found in words.items():
-            yield rows(name, 1, *summed_up(found))
+
+        def found(name: str) -> Iterator[pa.RecordBatch]:
+            parts = words.pop(name)
+            keys, place = np.unique(np.concatenate([k for k, _ in parts]), return_inverse=True)
+            n = np.bincount(place, np.concatenate([n for _, n in parts]), len(keys)).astype(np.int64)
+            common = n / max(1, n.sum()) >= COMMON_SHARE
+            yield _rows(name, 1, keys[common], n[common])
+            yield _rows(name, 2, np.zeros(1, dtype=np.int64), n.sum(keepdims=True))
+
+        for name, data, hashes in _by_language(batches):
+            classes[name] += np.bincount(_CLASSES[data], minlength=N_CLASSES)
+            words[name].append(np.unique(hashes, return_counts=True))
+            if sum(len(k) for k, _ in words[name]) > _HELD_WORDS:
+                yield from found(name)
+        for name in list(words):
+            yield from found(name)
         for name, n in classes.items():
-            yield rows(name, 0, np.arange(N_CLASSES), n)
+            yield _rows(name, 0, np.arange(N_CLASSES), n)
 
+    schema = "lang string, kind long, key long, n long"
     named = docs.select("text", F.col("lang").cast("string")).where("lang is not null")
-    found = in_batches(named, counts, "lang string, kind long, key long, n long")
-    summed = found.groupBy("lang", "kind", "key").agg(F.sum("n").alias("n"))
-    totals = summed.where("kind = 1").groupBy("lang").agg(F.sum("n").alias("words"))
-    rows = (summed.join(totals, "lang", "left").filter(F.expr(f"kind = 0 or n >= {COMMON_SHARE} * words"))
-            .select("lang", "kind", "key", F.expr("n / greatest(words, 1)").alias("share"), "n").collect())
-    languages = sorted({r["lang"] for r in rows if r["kind"] == 1})
-    vocabulary = np.unique(np.array([r["key"] for r in rows if r["kind"] == 1], dtype=np.int64).view(np.uint64))
+    summed = in_batches(named, common_somewhere, schema).groupBy("lang", "kind", "key").agg(F.sum("n").alias("n")).collect()
+    totals = {r["lang"]: r["n"] for r in summed if r["kind"] == 2}
+    somewhere: dict[str, list[int]] = defaultdict(list)
+    for r in summed:
+        if r["kind"] == 1:
+            somewhere[r["lang"]].append(r["key"])
+    sought = {name: np.sort(np.array(keys, dtype=np.int64).view(np.uint64)) for name, keys in somewhere.items()}
+
+    def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = {name: np.zeros(len(keys), dtype=np.int64) for name, keys in sought.items()}
+        for name, _, hashes in _by_language(batches):
+            if name in sought:
+                place = np.minimum(np.searchsorted(sought[name], hashes), len(sought[name]) - 1)
+                counts[name] += np.bincount(place[sought[name][place] == hashes], minlength=len(sought[name]))
+        for name, n in counts.items():
+            yield _rows(name, 1, sought[name], n)
+
+    counted = in_batches(named, occurrences, schema).groupBy("lang", "key").agg(F.sum("n").alias("n")).collect() if sought else []
+    common = [(r["lang"], np.int64(r["key"]).view(np.uint64), share) for r in counted if (share := r["n"] / totals[r["lang"]]) >= COMMON_SHARE]
+    languages = sorted({name for name, _, _ in common})
+    vocabulary = np.unique(np.array([key for _, key, _ in common], dtype=np.uint64))
     characters, words = np.zeros((len(languages), N_CLASSES)), np.zeros((len(languages), len(vocabulary) + 1))
-    for r in rows:
-        if r["lang"] in languages:
-            k = languages.index(r["lang"])
-            if r["kind"]:
-                words[k, np.searchsorted(vocabulary, np.int64(r["key"]).view(np.uint64))] = r["share"]
-            else:
-                characters[k, r["key"]] = r["n"]
+    for name, key, share in common:
+        words[languages.index(name), np.searchsorted(vocabulary, key)] = share
+    for r in summed:
+        if r["kind"] == 0 and r["lang"] in languages:
+            characters[languages.index(r["lang"]), r["key"]] = r["n"]
     words[:, -1] = 1 - words.sum(axis=1)
     return References(characters / np.maximum(1, characters.sum(axis=1, keepdims=True)), words, vocabulary, languages)
 

@@ -22,10 +22,36 @@ def documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/documents.parquet")
 
 
+Batches = Iterator[pa.RecordBatch]
+
 _shipped: set[str] = set()
+_kept: dict[str, object] = {}
+_kept_for = ""
+
+
+def kept(name: str, make: Callable[[], object]) -> object:
+    """A value that a Python worker makes once for its tasks of the same ``in_batches`` call."""
+    if name not in _kept:
+        _kept[name] = make()
+    return _kept[name]
+
+
+def run_task(call: str, function: Callable[[Batches], Batches], batches: Batches) -> Batches:
+    """Apply the function, without holding memory that the worker needs no more.
+
+    Workers outlive their tasks, and share the executor's memory with the joins and sorts that follow.
+    """
+    global _kept_for
+    if _kept_for != call:
+        _kept.clear()
+        _kept_for = call
+    try:
+        yield from function(batches)
+    finally:
+        pa.default_memory_pool().release_unused()
 
 
-def in_batches(df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+def in_batches(df: DataFrame, function: Callable[[Batches], Batches],
                schema: str | StructType) -> DataFrame:
     """``mapInArrow`` with this package sent along, so executors need not have it installed."""
     context = df.sparkSession.sparkContext
@@ -34,7 +60,8 @@ def in_batches(df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Ite
         archive = shutil.make_archive(f"{tempfile.mkdtemp()}/{package.name}", "zip", package.parent, package.name)
         context.addPyFile(archive)
         _shipped.add(context.applicationId)
-    return df.mapInArrow(function, schema)
+    call = uuid.uuid4().hex
+    return df.mapInArrow(lambda batches: run_task(call, function, batches), schema)
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:

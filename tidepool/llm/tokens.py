@@ -15,6 +15,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
+from tidepool.llm.tables import kept
 from tidepool.llm.words import Words, hashed_words
 
 TOKENIZER = "word_bpe_49k.json"
@@ -126,15 +127,9 @@ class TextEncoder:
             yield Ids(words.first, np.insert(ids, bounds[1:], end), bounds + np.arange(len(bounds)))
 
 
-_encoders: dict[str, TextEncoder] = {}
-
-
 def encoder(source: str) -> TextEncoder:
-    """The encoder for a tokenizer file's content; a Python worker keeps it between tasks."""
-    if source not in _encoders:
-        _encoders.clear()
-        _encoders[source] = TextEncoder(source)
-    return _encoders[source]
+    """The encoder for a tokenizer file's content; a Python worker keeps it between tasks of the same job."""
+    return kept(source, lambda: TextEncoder(source))
 
 
 def read_tokenizer(path: str | None = None) -> str:

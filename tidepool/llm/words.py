@@ -1,7 +1,7 @@
 """Whole batches of texts as word hashes, in numpy.
 
 A word is a run of bytes other than space, tab, line feed, vertical tab, form feed
-and carriage return.  Texts are taken in slices of a megabyte, so memory does
+and carriage return.  Texts are taken in slices of a quarter megabyte, so memory does
 not grow with the batch; a longer text is a slice of its own, and its words are hashed part by part.
 """
 
@@ -13,7 +13,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 SPACE = np.zeros(256, dtype=bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
 LOWER = np.arange(256, dtype=np.uint8)
