@@ -69,11 +69,17 @@ def update_index(upserts: DataFrame, deletes: DataFrame, path: str, id_col: str
     Only the changed documents are tokenised and written, as a new segment that replaces
     their rows in older ones; a deleted document leaves a row without a length.  An update that
     failed half-way can be run again.  :func:`merge_index` joins many segments.
+
+    The deleted ids are kept while the segment is written: they are left out of the upserts and
+    written themselves, and would be worked out anew for each use.
     """
-    deleted = deletes.select(id_col).distinct()
-    fresh = _term_rows(upserts.join(deleted, id_col, "left_anti"), id_col, text_col)
-    gone = deleted.select(F.col(id_col).alias("doc_id"), *(F.lit(None).cast(fresh.schema[c].dataType).alias(c) for c in fresh.columns[1:]))
-    _write_segment(fresh.unionByName(gone), path, time.time_ns())
+    deleted = deletes.select(id_col).distinct().persist()
+    try:
+        fresh = _term_rows(upserts.join(deleted, id_col, "left_anti"), id_col, text_col)
+        gone = deleted.select(F.col(id_col).alias("doc_id"), *(F.lit(None).cast(fresh.schema[c].dataType).alias(c) for c in fresh.columns[1:]))
+        _write_segment(fresh.unionByName(gone), path, time.time_ns())
+    finally:
+        deleted.unpersist()
     return read_index(upserts.sparkSession, path)
 
 
