capture_cells_to_records: cells stay with their row key instead of being shuffled twice more

Symptom: Reading capture cells back into records shuffled far more than it read: every cell moved once to find its newest version and again to join its row.
Evidence: Of 35 MB shuffled on 0.01 GB, 24 MB came after the records were already dealt out by row key; unpivot (Expand) makes Spark forget that.
Fix: to_cells makes its cells with stack, which keeps the partitioning by row key, and gives the family as a column so that one sort serves both aggregates.
Effect: at 1 GB of input CPU 805 -> 628 s, shuffle 3.83 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 17 -> 25 s, peak JVM execution memory of a task 512 -> 579 MB; at 6 GB of input CPU 3610 -> 2472 s, shuffle 24.10 -> 8.19 GB, spill 0.00 -> 0.00 GB, read 1.69 -> 1.69 GB, longest task 16 -> 28 s, peak JVM execution memory of a task 579 -> 646 MB; with hot keys, at 1 GB of input CPU 794 -> 618 s, shuffle 3.83 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 18 -> 25 s, peak JVM execution memory of a task 512 -> 579 MB.

@@ -73,19 +73,21 @@ def to_cells(df: DataFrame, row_key: str | Column, family: str, version: int | C
 
     Null fields give no cell unless ``null_text`` is given, in which case they
     are stored as that text.  ``formats`` overrides how a field becomes text.
+    ``stack`` leaves each row's cells where the row is, so rows already dealt out by row key
+    need no further shuffle to be grouped by it; Spark forgets that after ``unpivot``.
     """
     key = F.col(row_key) if isinstance(row_key, str) else row_key
     ver = version if isinstance(version, Column) else F.lit(version)
     formats = formats or {}
     as_text = [(formats.get(c, F.col(c).cast("string"))).alias(c) for c in columns]
     wide = df.select(key.cast("string").alias("row_key"), ver.cast("long").alias("version"), *as_text)
-    long = wide.unpivot(["row_key", "version"], list(columns), "qualifier", "_text")
+    fields = [c for name in columns for c in (F.lit(family), F.lit(name), F.col(name))]
+    long = wide.select("row_key", "version", F.stack(F.lit(len(columns)), *fields).alias("family", "qualifier", "_text"))
     if null_text is None:
         long = long.where(F.col("_text").isNotNull())
     else:
         long = long.withColumn("_text", F.coalesce(F.col("_text"), F.lit(null_text)))
-    return long.select("row_key", F.lit(family).alias("family"), "qualifier", "version",
-                       text_value(F.col("_text")).alias("value"))
+    return long.select("row_key", "family", "qualifier", "version", text_value(F.col("_text")).alias("value"))
 
 
 def cells_to_rows(cells: DataFrame, fields: dict[str, tuple[str, str, str]]) -> DataFrame:
