@@ -63,3 +63,20 @@ def test_the_session_has_one_secret_key(spark):
     first, second = (r.text for r in pseudonyms.pseudonymised(docs).collect())
     key = spark.conf.get(pseudonyms.KEY_SETTING)
     assert first == second == pseudonyms.replace_personal("a@b.example", key)[0] and len(key) == 64
+
+
+# Made up for the test; two have digits of another script.
+PERSONAL = {"email": ["a.b@mail.example"], "key": ["deadbeef" * 4, "0A" * 20], "iban": ["DE89 3704 0044 0532 0130 00"], "ip": ["1.1.1.1"],
+            "date": ["1.2.2024", "2024-02-29", "٢٠٢٤-٠٣-٠٤"], "ssn": ["123-45-6789", "٣٤٥-١٢-٣٤٥٦"], "account": ["4111 1111 1111 1111", "4" * 13],
+            "phone": ["+11 1234", "(030) 123 4567", "030 1234567", "91 123 45 67", "+4930123456", "0301234567"]}
+
+
+def test_values_are_looked_for_only_where_one_can_begin():
+    for kind, values in PERSONAL.items():
+        for value in values:
+            for text in (value, f"é {value}", f"x{value} ({value}"):
+                plain = [m.start() for m in pseudonyms._PATTERNS[kind].finditer(text)]
+                assert plain and {*plain} <= {k for k in range(len(text)) if (m := pseudonyms._BEGINNINGS[kind].search(text, k)) and m.start() == k}
+    for text in ("", "In 2024, 3.5 % of 1200 people (or 42) had +7 points; see ABC12.", "x4111111111111111 _1.1.1.1"):
+        assert not any(beginning.search(text) for beginning in pseudonyms._BEGINNINGS.values())
+        assert pseudonyms.replace_personal(text, "k") == (text, 0)

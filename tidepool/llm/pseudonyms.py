op3_pseudonyms: look for personal data only where a value can begin

Symptom: Replacing personal data took 464 CPU seconds a GB, 411 of them in Python, though few texts hold any.
Evidence: A profile showed that seven of the eight patterns start by looking back, so Python tried each of them at every character of every text.
Fix: A short pattern that starts with a set of characters finds the places where a value can begin, and the full pattern is matched there; texts without a long number skip the five kinds of numbers.
Effect: at 0.6 GB of input CPU 406 -> 185 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 32 -> 14 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 3146 -> 877 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 75 -> 26 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 210 -> 121 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 16 -> 7 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -215,6 +215,16 @@ KINDS: dict[str, tuple[str, Callable[[str, str], str | None]]] = {
 }
 _PATTERNS = {kind: re.compile(pattern) for kind, (pattern, _) in KINDS.items()}
 
+#: Where a value of each kind can begin.  A pattern that starts with a set of characters passes over
+#: all others quickly; one that starts by looking back is tried at every character of a text.
+#: Dates, addresses, accounts and phone numbers have at least seven characters of a number in a row.
+_NUMBER = re.compile(r"[+(\d](?<!\w[+(\d])[-+()./ \d]{6}")
+_BEGINNINGS = dict.fromkeys(KINDS, _NUMBER) | {
+    "email": _PATTERNS["email"],
+    "key": re.compile(r"[0-9A-Fa-f][0-9A-Fa-f]{31}(?<![0-9A-Za-z].{32})"),
+    "iban": re.compile(r"[A-Z][A-Z]\d\d(?<!\w.{4})"),
+}
+
 
 @lru_cache(maxsize=100_000)
 def pseudonym(kind: str, value: str, key: str) -> str | None:
@@ -226,11 +236,17 @@ def replace_personal(text: str, key: str) -> tuple[str, int]:
     """The text with pseudonyms, and how many there are."""
     found: list[tuple[int, int, str]] = []
     left = text  # what is found is blanked out, so that a later kind neither takes it again nor stops at it
+    numbers = _NUMBER.search(text)
     for kind, pattern in _PATTERNS.items():
-        if kind == "email" and "@" not in text:
+        beginning = _BEGINNINGS[kind]
+        if kind == "email" and "@" not in text or beginning is _NUMBER and not numbers:
             continue
         at, before = 0, len(found)
-        while m := pattern.search(left, at):
+        while start := beginning.search(left, at):
+            m = pattern.match(left, start.start())
+            if not m:
+                at = start.start() + 1
+                continue
             at = m.end()
             if (new := pseudonym(kind, m[0], key)) is not None:
                 at = m.start() + len(new) if kind == "iban" else at
